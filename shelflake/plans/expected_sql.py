@@ -496,3 +496,5 @@ REGISTER_CATALOG_SQL = f"""{LAYERS}
 SELECT '{settings.SILVER_TABLE}' AS name, 'table' AS kind, count(*) AS row_count FROM silver
 UNION ALL SELECT '{settings.GOLD_TABLE}', 'table', count(*) FROM gold
 UNION ALL SELECT '{settings.LATEST_VIEW}', 'view', count(*) FROM gold WHERE Scrape_Date = (SELECT max(Scrape_Date) FROM gold)"""
+
+CSV_EXPORT_ROUNDTRIP_SQL = f"SELECT DISTINCT source_file, {_RAW} FROM landed_rows"
