@@ -64,7 +64,7 @@ def parse_review_count(text: Column | str) -> Column:
     Text that is not a number after removing commas (``(1.2K)``) gives NULL.
     """
     c = _col(text)
-    stripped = F.regexp_replace(c, ",", "")
+    stripped = F.translate(c, ",", "")
     as_double = F.when(stripped.rlike(_DECIMAL), stripped.try_cast("double"))
     return F.when(c.isNull(), F.lit(0)).otherwise(_truncate_to_int(as_double))
 
@@ -125,7 +125,7 @@ def parse_money(text: Column | str) -> Column:
 def parse_star_percent(value: Column | str, reviews: Column | str) -> Column:
     """A star share on a 0 to 100 scale; NULL with 0 reviews gives 0."""
     v = _col(value)
-    stripped = F.regexp_replace(v, "%", "")
+    stripped = F.translate(v, "%", "")
     number = F.when(stripped.rlike(_DECIMAL), stripped.try_cast("double"))
     return F.when(v.isNull() & (_col(reviews) == 0), F.lit(0.0)).otherwise(number)
 

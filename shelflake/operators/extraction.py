@@ -42,9 +42,22 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=columns).astype({"page_id": "int64", "position": "int32"})
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before the Python step.
+
+    A large table already arrives in many partitions and is left as it is;
+    a table stored in a few row groups would otherwise be parsed by one or
+    two tasks while the other cores wait.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def extract_all(pages: DataFrame) -> DataFrame:
     """One row per card of every page: markup, fields and star shares."""
-    return pages.select(F.col("page_id").cast("bigint"), "html").mapInPandas(_extract, CARD_SCHEMA)
+    return _spread(pages.select(F.col("page_id").cast("bigint"), "html")).mapInPandas(_extract, CARD_SCHEMA)
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:

@@ -29,8 +29,17 @@ def stamp_scrape_date(raw: DataFrame) -> DataFrame:
 
 
 def distinct_landed(landed: DataFrame) -> DataFrame:
-    """One row per distinct landed row: a run file delivered twice counts once."""
-    return landed.dropDuplicates()
+    """One row per distinct landed row: a run file delivered twice counts once.
+
+    Copies of a row always share its run file, so rows are hash-partitioned
+    by ``source_file`` alone and copies are removed inside each partition
+    (the aggregation needs no second exchange, since its keys include the
+    partitioning key). Hashing one short column is cheaper than hashing every
+    text column, a run file is one scrape of bounded size so partitions stay
+    balanced however large the table grows, and each writer task then holds
+    the dates of only a few run files.
+    """
+    return landed.repartition("source_file").dropDuplicates()
 
 
 def to_bronze(landed: DataFrame, keep_source: bool = False) -> DataFrame:

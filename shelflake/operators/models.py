@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
@@ -28,10 +29,24 @@ def train_category_classifier(train: DataFrame, smoothing: float = 0.2):
             RegexTokenizer(inputCol="Title", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_FEATURES),
             IDF(inputCol="tf", outputCol="features"),
-            NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
+            NaiveBayes(
+                featuresCol="features", labelCol="label", weightCol="weight", smoothing=smoothing, modelType="multinomial"
+            ),
         ]
     )
-    return pipeline.fit(train.where(F.col("Category").isNotNull() & F.col("Title").isNotNull()))
+    # Listings recur across runs: train once per distinct (title, category),
+    # weighted by how often it was seen, and keep that small frame cached
+    # across the fitting passes.
+    pairs = (
+        train.where(F.col("Category").isNotNull() & F.col("Title").isNotNull())
+        .groupBy("Title", "Category")
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        return pipeline.fit(pairs)
+    finally:
+        pairs.unpersist()
 
 
 def predict_categories(model, titles: DataFrame) -> DataFrame:

@@ -498,3 +498,6 @@ UNION ALL SELECT '{settings.GOLD_TABLE}', 'table', count(*) FROM gold
 UNION ALL SELECT '{settings.LATEST_VIEW}', 'view', count(*) FROM gold WHERE Scrape_Date = (SELECT max(Scrape_Date) FROM gold)"""
 
 CSV_EXPORT_ROUNDTRIP_SQL = f"SELECT DISTINCT source_file, {_RAW} FROM landed_rows"
+
+REPROCESS_FROM_DATE_SQL = f"""{LAYERS}, {MARKS_CTE}
+SELECT * FROM gold WHERE Scrape_Date >= (SELECT mark FROM marks WHERE stage = 'silver')"""

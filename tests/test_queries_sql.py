@@ -45,6 +45,7 @@ QUERIES = {
     "gold_incremental_run": (L.gold_incremental_run, S.GOLD_INCREMENTAL_RUN_SQL),
     "end_to_end_refresh": (L.end_to_end_refresh, S.END_TO_END_REFRESH_SQL),
     "restart_after_stop": (L.restart_after_stop, S.RESTART_AFTER_STOP_SQL),
+    "reprocess_from_date": (L.reprocess_from_date, S.REPROCESS_FROM_DATE_SQL),
     "schema_checked_append": (L.schema_checked_append, S.SCHEMA_CHECKED_APPEND_SQL),
     "rows_per_scrape_date": (L.rows_per_scrape_date, S.ROWS_PER_SCRAPE_DATE_SQL),
     "max_scrape_date": (L.max_scrape_date, S.MAX_SCRAPE_DATE_SQL),
