@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflake.operators.joins import checked_broadcast
 from shelflake.operators.layers import latest_per_group, latest_snapshot
 
 PRODUCT = ["Product_Category", "Product_Name"]
@@ -129,7 +130,7 @@ def new_and_dropped(mart: DataFrame) -> DataFrame:
     pair = two.groupBy("Product_Category").agg(
         F.max("Scrape_Date").alias("d1"), F.min("Scrape_Date").alias("d0"), F.count(F.lit(1)).alias("k")
     ).where(F.col("k") == 2)
-    seen = mart.select(*PRODUCT, "Scrape_Date").join(F.broadcast(pair), "Product_Category")
+    seen = mart.select(*PRODUCT, "Scrape_Date").join(checked_broadcast(pair), "Product_Category")
     seen = seen.where((F.col("Scrape_Date") == F.col("d0")) | (F.col("Scrape_Date") == F.col("d1")))
     flags = seen.groupBy(*PRODUCT, "d0", "d1").agg(
         F.max(F.col("Scrape_Date") == F.col("d0")).alias("on0"), F.max(F.col("Scrape_Date") == F.col("d1")).alias("on1")

@@ -6,9 +6,8 @@
 * ``to_gold``: silver → dashboard mart with discount metrics.
 * ``latest_snapshot``: mart rows on the newest scrape date of the whole mart.
 
-Bronze removes repeated deliveries with one hash aggregation (partial
-aggregation on the map side drops copies before the shuffle). Silver and gold
-are projections and filters only: no shuffle and no Python.
+Bronze removes repeated deliveries after one exchange on the run file. Silver
+and gold are projections and filters only: no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelflake import schemas, settings
 from shelflake.functions import parsing as P
+from shelflake.operators.joins import checked_broadcast
 from shelflake.operators.cleaning import standardize_nulls
 
 
@@ -141,11 +141,13 @@ def latest_snapshot(mart: DataFrame, date_col: str = "Scrape_Date", dates: DataF
 def latest_per_group(df: DataFrame, group_col: str, date_col: str) -> DataFrame:
     """Rows on the newest date of their own group.
 
-    The per-group maxima are a small aggregate (one row per group); joining
-    it back lets adaptive execution broadcast it when it is small and fall
-    back to a shuffle join, with skew splitting, when it is not.
+    The per-group maxima are a small aggregate (one row per group). It is
+    broadcast after a size check, so the rows are filtered where they are
+    instead of being shuffled by group, which would put a group holding a
+    third of all rows into one task; above the cap the join shuffles with
+    skew splitting.
     """
-    newest = df.groupBy(group_col).agg(F.max(date_col).alias("_newest"))
+    newest = checked_broadcast(df.groupBy(group_col).agg(F.max(date_col).alias("_newest")))
     return (
         df.join(newest, on=group_col, how="inner")
         .where(F.col(date_col) == F.col("_newest"))

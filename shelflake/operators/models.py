@@ -1,7 +1,7 @@
 """Learned models: category from title, and discount anomalies.
 
 Both are trained with distributed Spark jobs: the classifier with Spark ML
-(tokenize, hash, weight, naive Bayes: one aggregation pass), the anomaly
+(tokenize, hash, naive Bayes: one aggregation pass), the anomaly
 model with per-category robust statistics from mergeable quantile sketches.
 """
 
@@ -12,23 +12,27 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.operators.joins import checked_broadcast
+
 # Size of the hashed word space: large enough for title vocabularies, small
 # enough that per-task naive Bayes buffers (features x classes) stay small.
 HASH_FEATURES = 1 << 16
 
 
 def train_category_classifier(train: DataFrame, smoothing: float = 0.2):
-    """Fit title → category: lower-cased word tokens, hashed counts, IDF, naive Bayes."""
+    """Fit title → category: lower-cased word tokens, hashed counts, multinomial naive Bayes.
+
+    Naive Bayes models word counts directly, so no IDF weighting is applied.
+    """
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="Category", outputCol="label", handleInvalid="skip"),
             RegexTokenizer(inputCol="Title", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_FEATURES),
-            IDF(inputCol="tf", outputCol="features"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_FEATURES),
             NaiveBayes(
                 featuresCol="features", labelCol="label", weightCol="weight", smoothing=smoothing, modelType="multinomial"
             ),
@@ -76,12 +80,12 @@ def discount_anomalies(mart: DataFrame, threshold: float = 3.5, accuracy: int =
     """
     rows = mart.withColumn("ratio", F.try_divide(F.col("Current_Price"), F.col("MRP")))
     med = rows.groupBy("Product_Category").agg(F.percentile_approx("ratio", 0.5, accuracy).alias("median"))
-    dev = rows.join(F.broadcast(med), "Product_Category").withColumn("absdev", F.abs(F.col("ratio") - F.col("median")))
+    dev = rows.join(checked_broadcast(med), "Product_Category").withColumn("absdev", F.abs(F.col("ratio") - F.col("median")))
     mad = dev.groupBy("Product_Category").agg(F.percentile_approx("absdev", 0.5, accuracy).alias("mad"))
     model = med.join(mad, "Product_Category")
     scaled = F.col("mad") * F.lit(1.4826)
     z = F.when(scaled > 0, F.abs(F.col("ratio") - F.col("median")) / scaled)
-    return rows.join(F.broadcast(model), "Product_Category").select(
+    return rows.join(checked_broadcast(model), "Product_Category").select(
         "Product_Category",
         "Product_Name",
         "Scrape_Date",

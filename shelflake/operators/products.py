@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake import settings
+from shelflake.operators.joins import checked_broadcast
 from shelflake.operators.layers import latest_per_group
 from shelflake.session import shared_dir
 
@@ -65,7 +66,9 @@ def _bayes_rating(df: DataFrame, prior_reviews: float) -> DataFrame:
     mean = df.groupBy("Product_Category").agg(F.avg("Avg_Rating").alias("_mean"))
     reviews = F.coalesce(F.col("Total_Reviews"), F.lit(0)).cast("double")
     score = (reviews * F.coalesce("Avg_Rating", "_mean") + F.lit(prior_reviews) * F.col("_mean")) / (reviews + prior_reviews)
-    return df.join(F.broadcast(mean), "Product_Category").withColumn("score", score).drop("_mean")
+    # Rounded so products with equal figures tie exactly, whatever the order
+    # in which the category mean was summed.
+    return df.join(checked_broadcast(mean), "Product_Category").withColumn("score", F.round(score, 6)).drop("_mean")
 
 
 def recommendations(mart: DataFrame, prior_reviews: float = 50.0, band_ratio: float = 2.0) -> DataFrame:
@@ -94,7 +97,7 @@ def recommendations(mart: DataFrame, prior_reviews: float = 50.0, band_ratio: fl
     below = Window.partitionBy("Product_Category").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     # One row per category and band: bounded by categories times price bands.
     bands = per_band.select("Product_Category", "band", "top", F.max("top").over(below).alias("cheaper_top"))
-    joined = scored.join(F.broadcast(bands), ["Product_Category", "band"])
+    joined = scored.join(checked_broadcast(bands), ["Product_Category", "band"])
     options = []
     for kind, col in (("same_band", "top"), ("cheaper_band", "cheaper_top")):
         cand = F.col(col)

@@ -1,7 +1,9 @@
 """Data-quality reports: profiles, rejected rows, deliveries and coverage.
 
-All reports are aggregations with map-side partial aggregation, so a hot
-category or run file never lands whole in one task before being reduced.
+Per-file reports hash-partition landed rows by run file once (a run file is
+one bounded scrape); category-level reports rely on map-side partial
+aggregation, so a category holding a third of all rows is reduced before
+it is shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from shelflake import schemas
 from shelflake.functions import parsing as P
+from shelflake.operators.joins import checked_broadcast
 from shelflake.operators.layers import distinct_landed
 from shelflake.sources.landing import run_files
 
@@ -77,10 +80,20 @@ def reject_reason(df: DataFrame) -> F.Column:
     )
 
 
+def _by_file(landed: DataFrame) -> DataFrame:
+    """Landed rows hash-partitioned by run file.
+
+    Every later grouping here includes ``source_file``, so this one exchange
+    serves them all; a run file is one bounded scrape, so partitions stay
+    balanced.
+    """
+    return landed.repartition("source_file")
+
+
 def classified_rows(landed: DataFrame) -> DataFrame:
     """Distinct landed rows with how many copies landed and their reject reason."""
     cols = ["source_file"] + schemas.RAW_FIELDS
-    grouped = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = _by_file(landed).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.withColumn("reason", reject_reason(grouped))
 
 
@@ -112,7 +125,7 @@ def file_quality(landed: DataFrame, listing: DataFrame) -> DataFrame:
 def duplicate_deliveries(landed: DataFrame) -> DataFrame:
     """Run files where some (Category, Product_ID) landed more than once."""
     cols = ["source_file"] + schemas.RAW_FIELDS
-    variants = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    variants = _by_file(landed).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     keys = variants.groupBy("source_file", "Category", "Product_ID").agg(
         F.sum("copies").alias("n"), F.count(F.lit(1)).alias("variants")
     )
@@ -168,7 +181,7 @@ def category_coverage(landed: DataFrame, targets: DataFrame, active_categories:
         "source_file", F.explode(F.array(*[F.lit(c) for c in active_categories]).cast("array<string>")).alias("category")
     )
     pairs = per_cat.join(expected, ["source_file", "category"], "full")
-    conf = F.broadcast(targets.select("category", "active"))
+    conf = checked_broadcast(targets.select("category", "active"))
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     status = (
         F.when(F.col("active").isNull(), F.lit("untracked"))
