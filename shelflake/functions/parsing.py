@@ -29,9 +29,21 @@ def derive_scrape_date(stamp: Column | str) -> Column:
     return F.to_date(F.try_to_timestamp(_col(stamp), F.lit(settings.RUN_STAMP_FORMAT)))
 
 
+def utc_wall_clock(ts: Column | str) -> Column:
+    """A timestamp shifted so that rendering it in the session's zone shows
+    its UTC wall-clock time (a no-op in a UTC session)."""
+    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+
+
+def utc_instant(stamp: Column | str) -> Column:
+    """The instant of a ``yyyy-MM-dd HH:mm:ss`` UTC run stamp, whatever the
+    session's zone; text in any other layout gives NULL."""
+    return F.try_to_timestamp(F.concat(_col(stamp), F.lit(" +00:00")), F.lit(settings.RUN_STAMP_FORMAT + " XXX"))
+
+
 def format_run_time(ts: Column | str, fmt: str) -> Column:
-    """Render a run time as a row stamp, file stem or mark date."""
-    return F.date_format(_col(ts), fmt)
+    """Render a run time in UTC as a row stamp, file stem or mark date."""
+    return F.date_format(utc_wall_clock(ts), fmt)
 
 
 def parse_star_map(text: Column | str) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from shelflake import schemas, settings
 from shelflake.functions import cards as C
+from shelflake.functions import parsing as P
 
 # Ship the helper by value so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(C)
@@ -102,14 +103,14 @@ def pages_to_batches(pages: DataFrame) -> DataFrame:
         "category",
         "page_no",
         "captured_at",
-        F.to_date("captured_at").alias("run"),
+        F.to_date(P.utc_wall_clock("captured_at")).alias("run"),
     )
     runs = meta.groupBy("run").agg(F.max("captured_at").alias("run_time"))
     cards = extract_all(pages).join(meta, "page_id").join(runs, "run")
     order = Window.partitionBy("run", "category").orderBy("page_no", "captured_at", "page_id", "position")
-    stamp = F.date_format("run_time", settings.RUN_STAMP_FORMAT)
+    stamp = P.format_run_time("run_time", settings.RUN_STAMP_FORMAT)
     return cards.select(
-        F.concat(F.lit("data/"), F.date_format("run_time", settings.FILE_STEM_FORMAT), F.lit(".csv")).alias("source_file"),
+        F.concat(F.lit("data/"), P.format_run_time("run_time", settings.FILE_STEM_FORMAT), F.lit(".csv")).alias("source_file"),
         *FIELDS[:6],
         F.col("Image_URL"),
         F.col("histogram").alias("Star_Rating_Percentage"),

@@ -153,7 +153,7 @@ def late_files(bronze: DataFrame, listing: DataFrame, silver_mark: DataFrame) ->
     )
     dated = best.select("source_file", F.col("b.scrape_date").alias("scrape_date"))
     arrivals = listing.select(F.col("path").alias("source_file"), "modified_at")
-    lag = F.datediff(F.to_date("modified_at"), F.col("scrape_date"))
+    lag = F.datediff(F.to_date(P.utc_wall_clock("modified_at")), F.col("scrape_date"))
     return (
         dated.join(arrivals, "source_file")
         .join(F.broadcast(silver_mark.select(F.col("mark"))), F.col("scrape_date") <= F.col("mark"))
