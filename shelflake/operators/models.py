@@ -71,20 +71,21 @@ def category_from_title(silver: DataFrame, split: dt.date) -> DataFrame:
 def discount_anomalies(mart: DataFrame, threshold: float = 3.5, accuracy: int = 10_000) -> DataFrame:
     """Flag listings whose price-to-list-price ratio is unusual for their category.
 
-    Per category the model learns the median ratio and its median absolute
-    deviation (scaled to a standard deviation); a listing's robust z-score
-    is its distance from the median in those units. Listings above
-    ``threshold``, or priced above their list price, are flagged. The
-    medians come from quantile sketches, so a hot category costs no more
-    than a small one.
+    Per category the model learns the median ratio and its interquartile
+    range, scaled to a standard deviation (IQR / 1.349); a listing's robust
+    z-score is its distance from the median in those units. Listings above
+    ``threshold``, or priced above their list price, are flagged. All three
+    quartiles come from one pass of a mergeable quantile sketch, so a hot
+    category costs no more than a small one.
     """
     rows = mart.withColumn("ratio", F.try_divide(F.col("Current_Price"), F.col("MRP")))
-    med = rows.groupBy("Product_Category").agg(F.percentile_approx("ratio", 0.5, accuracy).alias("median"))
-    dev = rows.join(checked_broadcast(med), "Product_Category").withColumn("absdev", F.abs(F.col("ratio") - F.col("median")))
-    mad = dev.groupBy("Product_Category").agg(F.percentile_approx("absdev", 0.5, accuracy).alias("mad"))
-    model = med.join(mad, "Product_Category")
-    scaled = F.col("mad") * F.lit(1.4826)
-    z = F.when(scaled > 0, F.abs(F.col("ratio") - F.col("median")) / scaled)
+    quartiles = F.percentile_approx("ratio", [0.25, 0.5, 0.75], accuracy)
+    model = rows.groupBy("Product_Category").agg(quartiles.alias("q")).select(
+        "Product_Category",
+        F.col("q")[1].alias("median"),
+        ((F.col("q")[2] - F.col("q")[0]) / F.lit(1.349)).alias("spread"),
+    )
+    z = F.when(F.col("spread") > 0, F.abs(F.col("ratio") - F.col("median")) / F.col("spread"))
     return rows.join(checked_broadcast(model), "Product_Category").select(
         "Product_Category",
         "Product_Name",
@@ -93,7 +94,7 @@ def discount_anomalies(mart: DataFrame, threshold: float = 3.5, accuracy: int =
         "MRP",
         "ratio",
         "median",
-        "mad",
+        "spread",
         z.alias("score"),
         ((z > threshold) | (F.col("ratio") > 1)).alias("is_anomaly"),
     )

@@ -83,12 +83,13 @@ def recommendations(mart: DataFrame, prior_reviews: float = 50.0, band_ratio: fl
     aggregated, never one row per pair of products.
     """
     latest = latest_per_group(mart, "Product_Category", "Scrape_Date").where(F.col("Current_Price") > 0)
+    # One row per product, written once: the category means, the bands and
+    # the final comparison all read it.
     products = latest.groupBy("Product_Category", "Product_Name").agg(
         F.min("Current_Price").alias("Current_Price"),
         F.max("Total_Reviews").alias("Total_Reviews"),
         F.avg("Avg_Rating").alias("Avg_Rating"),
-        F.first("Image", ignorenulls=True).alias("Image"),
-    )
+    ).checkpoint(eager=True)
     scored = _bayes_rating(products, prior_reviews).withColumn(
         "band", F.floor(F.log(band_ratio, F.col("Current_Price"))).cast("int")
     )
