@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,7 +29,8 @@ from shelflake.operators.layers import to_bronze, to_gold, to_silver
 from shelflake.sources import state
 from shelflake.sources.catalog import register_lake
 from shelflake.sources.lake import Lake
-from shelflake.sources.landing import new_files
+from shelflake.sources.landing import list_landing, new_files
+from shelflake.sources.run_files import read_listed_files
 from shelflake.sources.tables import append_partitioned, read_table, replace_partitions, table_exists
 
 STEPS = (
@@ -87,7 +89,7 @@ def _recover_pending(spark: SparkSession, lake: Lake) -> None:
 def ingest_new_files(
     spark: SparkSession,
     lake: Lake,
-    landed: DataFrame,
+    landed: DataFrame | Callable[[DataFrame], DataFrame],
     listing: DataFrame,
     report: RunReport | None = None,
     stop_after: str | None = None,
@@ -95,8 +97,10 @@ def ingest_new_files(
     """Append rows of run files absent from the ledger to bronze.
 
     ``landed`` holds the run files' rows (``source_file`` plus the eleven
-    texts); ``listing`` is the landing folder listing. Returns the bronze rows
-    this load appended, read back from the table (empty when nothing is new).
+    texts), or is a function that reads the rows of the files it is given
+    (a frame of ``path``), so that only new files are read; ``listing`` is
+    the landing folder listing. Returns the bronze rows this load appended,
+    read back from the table (empty when nothing is new).
     """
     report = report or RunReport()
     _recover_pending(spark, lake)
@@ -111,7 +115,11 @@ def ingest_new_files(
     _step(report, "bronze_intent", stop_after)
 
     files = state.read_intents(spark, lake).where(F.col("load_id") == load_id).select("path")
-    rows = to_bronze(landed.join(files.withColumnRenamed("path", "source_file"), "source_file", "left_semi"), True)
+    if callable(landed):
+        raw = landed(files)
+    else:
+        raw = landed.join(files.withColumnRenamed("path", "source_file"), "source_file", "left_semi")
+    rows = to_bronze(raw, True)
     obs = Observation(f"bronze-{load_id}")
     rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("scrape_date").alias("newest"))
     append_partitioned(spark, rows, lake.bronze, "scrape_date")
@@ -247,3 +255,28 @@ def reprocess(
     """
     run_silver(spark, lake, since, placeholder)
     return run_gold(spark, lake, since)
+
+
+def ingest_landing_folder(
+    spark: SparkSession,
+    lake: Lake,
+    landing_dir: str,
+    prefix: str = "data/",
+    report: RunReport | None = None,
+    stop_after: str | None = None,
+) -> DataFrame:
+    """Load the run CSVs of a landing folder that the ledger has not seen.
+
+    The folder is listed (metadata only) and only the new files are read,
+    so a run costs in proportion to what arrived, not to the folder's
+    history.
+    """
+    listing = list_landing(spark, landing_dir, prefix)
+    return ingest_new_files(
+        spark,
+        lake,
+        lambda files: read_listed_files(spark, landing_dir, files, prefix),
+        listing,
+        report,
+        stop_after,
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.operators.sequence import global_sequence
@@ -34,3 +34,25 @@ def new_files_in_order(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def ledger_after_load(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     """The ledger after a load: earlier paths (kept even if gone) plus loaded ones."""
     return ledger.select("path").unionByName(loaded.select("path")).distinct()
+
+
+def list_landing(spark: SparkSession, landing_dir: str, prefix: str = "data/") -> DataFrame:
+    """The run CSVs directly inside ``landing_dir``, as a folder listing.
+
+    Only file metadata is read (the file source prunes the content column).
+    Paths are given as ``prefix`` plus the file name, the form the ledger
+    keeps. Folders and other files are not listed.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "false")
+        .load(landing_dir)
+    )
+    name = F.element_at(F.split(F.col("path"), "/"), -1)
+    return files.select(
+        F.concat(F.lit(prefix), name).alias("path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+        F.lit(False).alias("is_dir"),
+    )
