@@ -91,12 +91,34 @@ def extraction_quality(pages: DataFrame) -> DataFrame:
     )
 
 
+def number_listings(df: DataFrame, keys: list[str], order: list[str], name: str = "Product_ID") -> DataFrame:
+    """Number rows 1..n within each group of ``keys`` in ``order``.
+
+    A group is one category of one run: bounded by the pages a run requests,
+    so the window never holds more than one scrape's cards.
+    """
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("string"))
+
+
+def stamp_batch(cards: DataFrame, run_time: str = "run_time") -> DataFrame:
+    """Shape card rows as a run batch: every row carries its run's stamp and
+    the run file named after it."""
+    return cards.select(
+        F.concat(F.lit("data/"), P.format_run_time(run_time, settings.FILE_STEM_FORMAT), F.lit(".csv")).alias("source_file"),
+        *FIELDS,
+        F.col("histogram").alias("Star_Rating_Percentage"),
+        F.col("category").alias("Category"),
+        F.col("Product_ID"),
+        P.format_run_time(run_time, settings.RUN_STAMP_FORMAT).alias("TIMESTAMP"),
+    ).select("source_file", *schemas.RAW_FIELDS)
+
+
 def pages_to_batches(pages: DataFrame) -> DataFrame:
     """Raw run batches in the landed-row layout from stored pages.
 
-    A run is the calendar date of the capture. Listings are numbered 1..n
-    per run and category in page, capture time, page id and card order; the
-    run's stamp is its latest capture time, and names its run file.
+    A run is the calendar date (UTC) of the capture. Listings are numbered
+    1..n per run and category in page, capture time, page id and card order;
+    the run's stamp is its latest capture time, and names its run file.
     """
     meta = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),
@@ -107,14 +129,5 @@ def pages_to_batches(pages: DataFrame) -> DataFrame:
     )
     runs = meta.groupBy("run").agg(F.max("captured_at").alias("run_time"))
     cards = extract_all(pages).join(meta, "page_id").join(runs, "run")
-    order = Window.partitionBy("run", "category").orderBy("page_no", "captured_at", "page_id", "position")
-    stamp = P.format_run_time("run_time", settings.RUN_STAMP_FORMAT)
-    return cards.select(
-        F.concat(F.lit("data/"), P.format_run_time("run_time", settings.FILE_STEM_FORMAT), F.lit(".csv")).alias("source_file"),
-        *FIELDS[:6],
-        F.col("Image_URL"),
-        F.col("histogram").alias("Star_Rating_Percentage"),
-        F.col("category").alias("Category"),
-        F.row_number().over(order).cast("string").alias("Product_ID"),
-        stamp.alias("TIMESTAMP"),
-    ).select("source_file", *schemas.RAW_FIELDS)
+    numbered = number_listings(cards, ["run", "category"], ["page_no", "captured_at", "page_id", "position"])
+    return stamp_batch(numbered)

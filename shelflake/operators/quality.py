@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 from shelflake import schemas
 from shelflake.functions import parsing as P
@@ -18,10 +18,6 @@ from shelflake.operators.joins import checked_broadcast
 from shelflake.operators.layers import distinct_landed
 from shelflake.sources.landing import run_files
 
-# Reasons a landed row does not reach silver, in the order they are checked.
-REJECT_REASONS = ("bad_timestamp", "no_title", "no_price")
-
-
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: NULL count and count of values whose text is exactly ``null``.
 
@@ -192,5 +188,10 @@ def category_coverage(landed: DataFrame, targets: DataFrame, active_categories:
     return pairs.join(conf, "category", "left").select("source_file", "category", rows.alias("rows"), status.alias("status"))
 
 
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+def preview(df: DataFrame, n: int, order: list) -> DataFrame:
+    """The first ``n`` rows in ``order``: a repeatable look at a table.
+
+    Ordering then limiting is planned as a top-n: each task keeps its best
+    ``n`` rows and only those are merged, so no full sort takes place.
+    """
+    return df.orderBy(*order).limit(n)

@@ -501,3 +501,6 @@ CSV_EXPORT_ROUNDTRIP_SQL = f"SELECT DISTINCT source_file, {_RAW} FROM landed_row
 
 REPROCESS_FROM_DATE_SQL = f"""{LAYERS}, {MARKS_CTE}
 SELECT * FROM gold WHERE Scrape_Date >= (SELECT mark FROM marks WHERE stage = 'silver')"""
+
+PREVIEW_BRONZE_SQL = f"""WITH {BRONZE_CTE.replace('SELECT ' + _RAW + ', scrape_date FROM (', 'SELECT source_file, ' + _RAW + ', scrape_date FROM (')}
+SELECT * FROM bronze ORDER BY source_file, Category, TRY_CAST(Product_ID AS INTEGER) NULLS FIRST, Product_ID LIMIT 20"""

@@ -49,10 +49,6 @@ def new_lake(spark: SparkSession, label: str) -> Lake:
     return Lake(root, database=f"{settings.DATABASE}_{root.rsplit('-', 1)[-1]}")
 
 
-def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select([F.col(f"`{c}`") for c in columns])
-
-
 # --- layers -----------------------------------------------------------------
 
 

@@ -76,6 +76,14 @@ def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table(spark, lake.gold, schemas.GOLD_SCHEMA, "Scrape_Date")
 
 
+def after_mark(df: DataFrame, date_col: str, mark: dt.date, inclusive: bool = False) -> DataFrame:
+    """Rows dated strictly after ``mark`` (or on and after it when
+    ``inclusive``); on a table partitioned by ``date_col`` this is a
+    partition filter, so earlier dates are never read."""
+    col = F.col(date_col)
+    return df.where(col >= F.lit(mark) if inclusive else col > F.lit(mark))
+
+
 def _recover_pending(spark: SparkSession, lake: Lake) -> None:
     """Finish loads that appended to bronze but stopped before the ledger save."""
     pending = state.read_intents(spark, lake).join(state.read_ledger(spark, lake), "path", "left_anti")
@@ -151,9 +159,9 @@ def run_silver(
     mark = state.current_mark(spark, lake, "silver")
     bronze = read_bronze(spark, lake)
     if reprocess_from is not None:
-        batch = bronze.where(F.col("scrape_date") >= F.lit(reprocess_from))
+        batch = after_mark(bronze, "scrape_date", reprocess_from, inclusive=True)
     else:
-        batch = bronze.where(F.col("scrape_date") > F.lit(mark))
+        batch = after_mark(bronze, "scrape_date", mark)
     empty = spark.createDataFrame([], schemas.SILVER_SCHEMA)
     if batch.isEmpty():
         report.written["silver"] = (0, None)
@@ -169,9 +177,8 @@ def run_silver(
         return empty
     state.save_mark(spark, lake, "silver", metrics["newest"])
     _step(report, "silver_mark", stop_after)
-    lower = reprocess_from if reprocess_from is not None else mark
-    op = (lambda c: c >= F.lit(lower)) if reprocess_from is not None else (lambda c: c > F.lit(lower))
-    return read_silver(spark, lake).where(op(F.col("scrape_date")))
+    since = reprocess_from if reprocess_from is not None else mark
+    return after_mark(read_silver(spark, lake), "scrape_date", since, inclusive=reprocess_from is not None)
 
 
 def run_gold(
@@ -190,9 +197,9 @@ def run_gold(
     mark = state.current_mark(spark, lake, "gold")
     silver = read_silver(spark, lake)
     if reprocess_from is not None:
-        batch = silver.where(F.col("scrape_date") >= F.lit(reprocess_from))
+        batch = after_mark(silver, "scrape_date", reprocess_from, inclusive=True)
     else:
-        batch = silver.where(F.col("scrape_date") > F.lit(mark))
+        batch = after_mark(silver, "scrape_date", mark)
     empty = spark.createDataFrame([], schemas.GOLD_SCHEMA)
     if batch.isEmpty():
         report.written["gold"] = (0, None)
@@ -210,9 +217,8 @@ def run_gold(
     _step(report, "gold_mark", stop_after)
     register_lake(spark, lake)
     _step(report, "register", stop_after)
-    lower = reprocess_from if reprocess_from is not None else mark
-    op = (lambda c: c >= F.lit(lower)) if reprocess_from is not None else (lambda c: c > F.lit(lower))
-    return read_gold(spark, lake).where(op(F.col("Scrape_Date")))
+    since = reprocess_from if reprocess_from is not None else mark
+    return after_mark(read_gold(spark, lake), "Scrape_Date", since, inclusive=reprocess_from is not None)
 
 
 def refresh(

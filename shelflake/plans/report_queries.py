@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake import schemas
 from shelflake.operators import analytics as A
 from shelflake.operators import quality as Q
 from shelflake.operators.layers import to_bronze, to_gold
@@ -45,6 +46,13 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("source_file", "Category", "Product_ID", "reason", "Title", "Price_After_Discount", "MRP", "TIMESTAMP")
 
 
+def preview_bronze(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first bronze rows in run file and listing order."""
+    rows = to_bronze(landed(spark, folder), keep_source=True)
+    order = [F.col("source_file"), F.col("Category"), F.col("Product_ID").try_cast("int"), F.col("Product_ID")]
+    return Q.preview(rows, n, order).select("source_file", *schemas.BRONZE_COLUMNS)
+
+
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_deliveries(landed(spark, folder))
 

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelflake.operators.cleaning import conform
 from shelflake.schemas import with_partition_last
 
 
@@ -44,7 +45,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, partition_col
         df = spark.read.schema(stored).parquet(path)
     except AnalysisException:
         df = spark.createDataFrame([], stored)
-    return df.select([f"`{f.name}`" for f in schema.fields])
+    return conform(df, [f.name for f in schema.fields])
 
 
 def _shape(schema: StructType) -> list[tuple[str, str]]:

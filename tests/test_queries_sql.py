@@ -49,6 +49,7 @@ QUERIES = {
     "schema_checked_append": (L.schema_checked_append, S.SCHEMA_CHECKED_APPEND_SQL),
     "rows_per_scrape_date": (L.rows_per_scrape_date, S.ROWS_PER_SCRAPE_DATE_SQL),
     "max_scrape_date": (L.max_scrape_date, S.MAX_SCRAPE_DATE_SQL),
+    "preview_bronze": (Q.preview_bronze, S.PREVIEW_BRONZE_SQL),
     "null_profile_bronze": (Q.null_profile_bronze, S.NULL_PROFILE_BRONZE_SQL),
     "null_profile_gold": (Q.null_profile_gold, S.NULL_PROFILE_GOLD_SQL),
     "column_summary": (Q.column_summary, S.COLUMN_SUMMARY_SQL),
