@@ -139,3 +139,47 @@ def test_classifier_learns_categories(spark):
     joined = df.where(F.col("scrape_date") >= F.lit(dt.date(2025, 7, 1))).join(pred, "Title")
     acc = joined.where(F.col("Category") == F.col("predicted")).count() / joined.count()
     assert acc >= 0.9
+
+
+def test_real_tables_against_brute_force(spark):
+    from conftest import data_dir
+
+    from shelflake.plans import layer_queries as L
+    from shelflake.plans import product_queries as PQ
+    from shelflake.plans import report_queries as RQ
+
+    folder = data_dir("sf0.01")
+    silver = L.silver_rows(spark, folder)
+    rows = [(r["Category"], r["Title"], r["Image_URL"]) for r in silver.select("Category", "Title", "Image_URL").distinct().collect()]
+    got = {(r["Category"], r["Title"]): (r["cluster_id"], r["size"]) for r in PQ.product_identity_clusters(spark, folder).collect()}
+    assert got == union_find(rows, settings.PLACEHOLDER_IMAGE_URL)
+
+    exact = {r["Category"]: r["n"] for r in silver.groupBy("Category").agg(F.countDistinct("Product_Name").alias("n")).collect()}
+    for r in RQ.approx_distinct_products(spark, folder).collect():
+        assert abs(r["approx_products"] - exact[r["Category"]]) <= 0.05 * exact[r["Category"]]
+
+    gold = L.gold_rows(spark, folder)
+    prices = {}
+    for r in gold.select("Product_Category", "Current_Price").collect():
+        prices.setdefault(r[0], []).append(r[1])
+    for r in RQ.approx_price_quantiles(spark, folder).collect():
+        values = sorted(prices[r["Product_Category"]])
+        for frac, v in ((0.25, r["p25"]), (0.5, r["p50"]), (0.75, r["p75"])):
+            assert v in values
+            lo, hi = values.index(v), len(values) - 1 - values[::-1].index(v)
+            target = frac * len(values)
+            assert min(abs(lo - target), abs(hi - target)) <= 0.01 * len(values) + 1
+
+
+def test_classifier_accuracy_on_held_out_runs(spark):
+    from conftest import data_dir
+
+    from shelflake.plans import layer_queries as L
+    from shelflake.plans import product_queries as PQ
+
+    folder = data_dir("sf0.1")
+    pred = PQ.category_from_title_classifier(spark, folder)
+    held = L.silver_rows(spark, folder).where(F.col("scrape_date") >= F.lit(PQ.CLASSIFIER_SPLIT))
+    hits = held.join(pred, "Title").groupBy("Title").agg(F.max((F.col("Category") == F.col("predicted")).cast("int")).alias("ok"))
+    weighted = held.join(hits, "Title").agg(F.avg("ok").alias("acc")).first()["acc"]
+    assert weighted >= 0.90
