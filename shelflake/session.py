@@ -34,6 +34,26 @@ def build_session(master: str | None = None, app_name: str = "shelflake", **conf
     return builder.getOrCreate()
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 << 20, cores: int | None = None) -> dict[str, str]:
+    """Shuffle and scan settings sized for an input of ``input_bytes``.
+
+    Scans split files into ``target_partition_bytes`` pieces; shuffles start
+    with enough partitions that each holds about that much (at least two per
+    core), and adaptive execution coalesces small ones and splits skewed
+    ones at run time. With 100 TB of input and 256 MB pieces that is about
+    400,000 shuffle partitions before coalescing.
+    """
+    partitions = max(1, -(-input_bytes // target_partition_bytes))
+    if cores:
+        partitions = max(partitions, 2 * cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the job settings to an existing session."""
     for key, value in JOB_CONF.items():

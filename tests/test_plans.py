@@ -53,3 +53,12 @@ def test_top_k_limits_before_the_shuffle(spark):
     gold = L.gold_rows(spark, data_dir("sf0.001"))
     text = plan(A.top_discounts(gold))
     assert "WindowGroupLimit" in text
+
+
+def test_sizing_conf_scales_with_input():
+    from shelflake.session import sizing_conf
+
+    big = sizing_conf(100 << 40)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = sizing_conf(10 << 20, cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
