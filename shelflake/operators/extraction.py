@@ -5,7 +5,9 @@ batch of pages and the per-page helper returns one row per card, so pages
 never leave their partition and no page passes through the driver. One pass
 yields the card markup, the seven fields and the histogram; the public
 functions select what they need and Catalyst prunes the rest before the
-Python step reads it.
+Python step reads it. Arrow batches handed to the Python step are capped by
+``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so a task
+never holds more than a bounded slice of pages at once.
 """
 
 from __future__ import annotations

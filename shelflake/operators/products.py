@@ -44,9 +44,15 @@ def identity_clusters(silver: DataFrame, placeholder: str = settings.PLACEHOLDER
     for _ in range(max_rounds):
         key_label = edges.join(labels, ["cat", "Title"]).groupBy("cat", "key").agg(F.min("label").alias("klabel"))
         node_label = edges.join(key_label, ["cat", "key"]).groupBy("cat", "Title").agg(F.min("klabel").alias("nlabel"))
+        stepped = labels.join(node_label, ["cat", "Title"], "left").select(
+            "cat", "Title", F.least(F.col("label"), F.coalesce("nlabel", "label")).alias("label"), F.col("label").alias("old")
+        )
+        # Pointer jumping: a label is itself a node of the component, so a
+        # node may take its label's label, halving the remaining distance.
+        hop = stepped.select("cat", F.col("Title").alias("label"), F.col("label").alias("hop"))
         updated = (
-            labels.join(node_label, ["cat", "Title"], "left")
-            .select("cat", "Title", F.least(F.col("label"), F.coalesce("nlabel", "label")).alias("label"), F.col("label").alias("old"))
+            stepped.join(hop, ["cat", "label"], "left")
+            .select("cat", "Title", F.least(F.col("label"), F.coalesce("hop", "label")).alias("label"), "old")
             .checkpoint()
         )
         changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
