@@ -8,6 +8,8 @@ rerunning a stage never duplicates rows.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,13 +27,39 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+def _schema_record(path: str) -> str:
+    """Folder of the table's schema record; readers skip names starting with ``_``."""
+    return f"{path.rstrip('/')}/_table_schema"
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema of the table at ``path`` as written, or None if there is none.
+
+    Tables written by this library keep a one-line schema record, so the
+    check costs one tiny read instead of listing every file of the table;
+    other Parquet folders fall back to schema inference.
+    """
     try:
-        spark.read.parquet(path).schema
+        row = spark.read.text(_schema_record(path)).first()
+        if row is not None:
+            return StructType.fromJson(json.loads(row[0]))
     except AnalysisException:
-        return False
-    return True
+        pass
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException:
+        return None
+
+
+def _record_schema(spark: SparkSession, df: DataFrame, path: str, partition_col: str | None) -> None:
+    schema = with_partition_last(df.schema, partition_col) if partition_col else df.schema
+    text = json.dumps(schema.jsonValue())
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(_schema_record(path))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable table."""
+    return stored_schema(spark, path) is not None
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, partition_col: str | None = None) -> DataFrame:
@@ -58,9 +86,9 @@ def check_schema(spark: SparkSession, df: DataFrame, path: str, partition_col: s
     A table that does not exist yet accepts any schema. Nullability is not
     compared, since every stored field is nullable.
     """
-    if not table_exists(spark, path):
+    stored = stored_schema(spark, path)
+    if stored is None:
         return
-    stored = spark.read.parquet(path).schema
     incoming = with_partition_last(df.schema, partition_col)
     if _shape(stored) != _shape(incoming):
         raise SchemaMismatch(f"batch schema {_shape(incoming)} does not match table {path}: {_shape(stored)}")
@@ -70,6 +98,7 @@ def append_partitioned(spark: SparkSession, df: DataFrame, path: str, partition_
     """Append rows to a date-partitioned table after checking its schema."""
     check_schema(spark, df, path, partition_col)
     df.write.mode("append").partitionBy(partition_col).parquet(path)
+    _record_schema(spark, df, path, partition_col)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
@@ -85,8 +114,10 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
         .partitionBy(partition_col)
         .parquet(path)
     )
+    _record_schema(spark, df, path, partition_col)
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
     """Rebuild a whole partitioned table from ``df``."""
     df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    _record_schema(spark, df, path, partition_col)
