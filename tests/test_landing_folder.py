@@ -76,3 +76,26 @@ def test_read_listed_files_and_union(spark):
     assert rows.count() == 5
     stacked = union_batches([rows, rows.limit(1)])
     assert stacked.count() == 6
+
+
+def test_flat_landing_folder_as_a_stream(spark):
+    from shelflake.streaming import landing as S
+
+    root = tempfile.mkdtemp(prefix="flat-stream-")
+    landing = os.path.join(root, "data")
+    os.makedirs(landing)
+    first = made_up_run("2025-07-19 03:47:20", 7)
+    write_run(landing, "20250719_034720.csv", first)
+    write_run(landing, "20250720_010000.csv", [])
+    with open(os.path.join(landing, "notes.txt"), "w") as f:
+        f.write("x")
+    args = (spark, landing, f"{root}/bronze", f"{root}/counts", f"{root}/ckpt")
+    S.run_bronze_stream(*args)
+    write_run(landing, "20250801_100000.csv", made_up_run("2025-08-01 10:00:00", 3))
+    S.run_bronze_stream(*args)
+    got = sorted(map(tuple, S.read_stream_bronze(spark, f"{root}/bronze").collect()))
+    rows = [["data/20250719_034720.csv", *r] for r in first] + [
+        ["data/20250801_100000.csv", *r] for r in made_up_run("2025-08-01 10:00:00", 3)
+    ]
+    want = sorted(map(tuple, to_bronze(spark.createDataFrame(rows, schemas.LANDED_SCHEMA)).collect()))
+    assert got == want
