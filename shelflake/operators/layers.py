@@ -6,8 +6,9 @@
 * ``to_gold``: silver → dashboard mart with discount metrics.
 * ``latest_snapshot``: mart rows on the newest scrape date of the whole mart.
 
-Bronze removes repeated deliveries after one exchange on the run file. Silver
-and gold are projections and filters only: no shuffle and no Python.
+Bronze removes repeated deliveries with one aggregation (copies collapse
+map-side before its shuffle). Silver and gold are projections and filters
+only: no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -31,15 +32,12 @@ def stamp_scrape_date(raw: DataFrame) -> DataFrame:
 def distinct_landed(landed: DataFrame) -> DataFrame:
     """One row per distinct landed row: a run file delivered twice counts once.
 
-    Copies of a row always share its run file, so rows are hash-partitioned
-    by ``source_file`` alone and copies are removed inside each partition
-    (the aggregation needs no second exchange, since its keys include the
-    partitioning key). Hashing one short column is cheaper than hashing every
-    text column, a run file is one scrape of bounded size so partitions stay
-    balanced however large the table grows, and each writer task then holds
-    the dates of only a few run files.
+    The aggregation runs map-side first, so repeated copies of a row collapse
+    inside each task before the shuffle, however many copies there are; the
+    shuffle then hashes whole rows, so even a run file holding a third of
+    all rows spreads over every task.
     """
-    return landed.repartition("source_file").dropDuplicates()
+    return landed.dropDuplicates()
 
 
 def to_bronze(landed: DataFrame, keep_source: bool = False) -> DataFrame:

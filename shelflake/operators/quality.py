@@ -1,9 +1,8 @@
 """Data-quality reports: profiles, rejected rows, deliveries and coverage.
 
-Per-file reports hash-partition landed rows by run file once (a run file is
-one bounded scrape); category-level reports rely on map-side partial
-aggregation, so a category holding a third of all rows is reduced before
-it is shuffled.
+Every report is an aggregation with map-side partial aggregation, so a run
+file, category or group of copies holding a third of all rows is reduced
+inside each task before it is shuffled.
 """
 
 from __future__ import annotations
@@ -76,20 +75,10 @@ def reject_reason(df: DataFrame) -> F.Column:
     )
 
 
-def _by_file(landed: DataFrame) -> DataFrame:
-    """Landed rows hash-partitioned by run file.
-
-    Every later grouping here includes ``source_file``, so this one exchange
-    serves them all; a run file is one bounded scrape, so partitions stay
-    balanced.
-    """
-    return landed.repartition("source_file")
-
-
 def classified_rows(landed: DataFrame) -> DataFrame:
     """Distinct landed rows with how many copies landed and their reject reason."""
     cols = ["source_file"] + schemas.RAW_FIELDS
-    grouped = _by_file(landed).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.withColumn("reason", reject_reason(grouped))
 
 
@@ -121,7 +110,7 @@ def file_quality(landed: DataFrame, listing: DataFrame) -> DataFrame:
 def duplicate_deliveries(landed: DataFrame) -> DataFrame:
     """Run files where some (Category, Product_ID) landed more than once."""
     cols = ["source_file"] + schemas.RAW_FIELDS
-    variants = _by_file(landed).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    variants = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     keys = variants.groupBy("source_file", "Category", "Product_ID").agg(
         F.sum("copies").alias("n"), F.count(F.lit(1)).alias("variants")
     )

@@ -76,6 +76,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType, partition_col
     return conform(df, [f.name for f in schema.fields])
 
 
+def by_date(df: DataFrame, partition_col: str) -> DataFrame:
+    """Group rows by their partition value before a partitioned write.
+
+    Without it every task writes a file for every date it holds, which on a
+    large input means many small files per date. The rebalance hint lets
+    adaptive execution gather each date into few tasks, split a date that
+    holds a large share of the rows into several advisory-sized tasks, and
+    coalesce small dates.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
@@ -97,7 +109,7 @@ def check_schema(spark: SparkSession, df: DataFrame, path: str, partition_col: s
 def append_partitioned(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
     """Append rows to a date-partitioned table after checking its schema."""
     check_schema(spark, df, path, partition_col)
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
+    by_date(df, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     _record_schema(spark, df, path, partition_col)
 
 
@@ -109,7 +121,8 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     """
     check_schema(spark, df, path, partition_col)
     (
-        df.write.mode("overwrite")
+        by_date(df, partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -119,5 +132,5 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
 
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
     """Rebuild a whole partitioned table from ``df``."""
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    by_date(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     _record_schema(spark, df, path, partition_col)
