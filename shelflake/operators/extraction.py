@@ -16,13 +16,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from shelflake import schemas, settings
 from shelflake.functions import cards as C
 from shelflake.functions import parsing as P
+from shelflake.operators.sequence import sequence_number
 
 # Ship the helper by value so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(C)
@@ -96,10 +97,11 @@ def extraction_quality(pages: DataFrame) -> DataFrame:
 def number_listings(df: DataFrame, keys: list[str], order: list[str], name: str = "Product_ID") -> DataFrame:
     """Number rows 1..n within each group of ``keys`` in ``order``.
 
-    A group is one category of one run: bounded by the pages a run requests,
-    so the window never holds more than one scrape's cards.
+    The numbering is distributed (``operators/sequence.py``), so even a run
+    and category holding a large share of all cards is numbered by many
+    tasks, not one window partition.
     """
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("string"))
+    return sequence_number(df, order, name, groups=keys).withColumn(name, F.col(name).cast("string"))
 
 
 def stamp_batch(cards: DataFrame, run_time: str = "run_time") -> DataFrame:

@@ -183,3 +183,18 @@ def test_classifier_accuracy_on_held_out_runs(spark):
     hits = held.join(pred, "Title").groupBy("Title").agg(F.max((F.col("Category") == F.col("predicted")).cast("int")).alias("ok"))
     weighted = held.join(hits, "Title").agg(F.avg("ok").alias("acc")).first()["acc"]
     assert weighted >= 0.90
+
+
+def test_sequence_number_per_group_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from shelflake.operators.sequence import sequence_number
+
+    rnd = random.Random(9)
+    # One hot group holding most rows, several small ones and a NULL group.
+    rows = [("hot" if rnd.random() < 0.6 else rnd.choice(["a", "b", None]), rnd.randint(0, 10**6), i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, k int, i int").repartition(5)
+    got = {r["i"]: r["n"] for r in sequence_number(df, ["k", "i"], "n", groups=["g"]).collect()}
+    w = Window.partitionBy("g").orderBy("k", "i")
+    want = {r["i"]: r["n"] for r in df.select("i", F.row_number().over(w).alias("n")).collect()}
+    assert got == want
