@@ -20,8 +20,11 @@ LISTINGS = [
 ]
 
 
+def e(text):
+    return H.escape(text, quote=True)
+
+
 def render_card(row, hidden_popover=False, hidden_price=False, four_rows=False, close=True):
-    e = lambda s: H.escape(s, quote=True)
     parts = ['<div data-cy="asin-faceout-container" class="puis-card-container">']
     if row["Image_URL"] != "null":
         parts.append(f'<div class="a-section aok-relative s-image-fixed-height"><img class="s-image" src="{e(row["Image_URL"])}"></div>')
