@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflake.operators import extraction as X
 from shelflake.operators.layers import distinct_landed
 from shelflake.plans.layer_queries import landed, new_lake
-from shelflake.sources.run_files import read_csv_inferred, read_run_files, write_run_files
+from shelflake.sources.run_files import read_run_files, write_run_files
 from shelflake.sources.tables import read_input
 
 
@@ -45,11 +45,3 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{lake.root}/landing"
     write_run_files(distinct_landed(landed(spark, folder)), target)
     return read_run_files(spark, target)
-
-
-def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the landed rows as run CSVs, then read them with type inference."""
-    lake = new_lake(spark, "csv-inferred")
-    target = f"{lake.root}/landing"
-    write_run_files(distinct_landed(landed(spark, folder)), target)
-    return read_csv_inferred(spark, target)

@@ -116,9 +116,14 @@ def test_stored_pages_never_fail(spark):
 
     from conftest import data_dir
 
-    folder = data_dir("sf0.001")
-    pages = spark.read.parquet(os.path.join(folder, "result_pages.parquet"))
-    cards = X.extract_all(pages)
-    assert cards.count() >= 0
-    docs = spark.read.parquet(os.path.join(folder, "pages.parquet")).select("page_id", "html")
+    for scale in ("sf0.001", "odd"):
+        folder = data_dir(scale)
+        pages = spark.read.parquet(os.path.join(folder, "result_pages.parquet"))
+        expected = {r["page_id"]: r["html"].count('data-cy="asin-faceout-container"') for r in pages.collect()}
+        got = {}
+        for r in X.extract_cards(pages).collect():
+            got.setdefault(r["page_id"], []).append(r["position"])
+        assert {k: v for k, v in expected.items() if v} == {k: len(v) for k, v in got.items()}
+        assert all(sorted(v) == list(range(1, len(v) + 1)) for v in got.values())
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "pages.parquet")).select("page_id", "html")
     assert X.extract_all(docs).count() == 0

@@ -99,3 +99,18 @@ def test_flat_landing_folder_as_a_stream(spark):
     ]
     want = sorted(map(tuple, to_bronze(spark.createDataFrame(rows, schemas.LANDED_SCHEMA)).collect()))
     assert got == want
+
+
+def test_inferred_scan_reads_numbers_and_null_text(spark):
+    from shelflake.sources.run_files import read_csv_inferred
+
+    root = tempfile.mkdtemp(prefix="inferred-")
+    write_run(root, "20250719_034720.csv", made_up_run("2025-07-19 03:47:20", 6))
+    df = read_csv_inferred(spark, root)
+    types = dict(df.dtypes)
+    assert types["Product_ID"] == "int"
+    rows = {r["Product_ID"]: r for r in df.collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6]
+    assert rows[3]["Title"] is None  # the text 'null' reads as missing
+    assert rows[2]["Number_of_Reviews"] is None and rows[1]["Number_of_Reviews"] == "1,23,456"
+    assert rows[3]["Price_After_Discount"] is None and rows[1]["Price_After_Discount"] == "1,299"
