@@ -64,6 +64,11 @@ def _step(report: RunReport, name: str, stop_after: str | None) -> None:
         raise Stopped(name)
 
 
+def _write_metrics(date_col: str) -> list:
+    """Rows written and newest date, collected during the write itself."""
+    return [F.count(F.lit(1)).alias("rows"), F.max(date_col).alias("newest")]
+
+
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table(spark, lake.bronze, schemas.BRONZE_STORED_SCHEMA, "scrape_date")
 
@@ -129,8 +134,7 @@ def ingest_new_files(
         raw = landed.join(files.withColumnRenamed("path", "source_file"), "source_file", "left_semi")
     rows = to_bronze(raw, True)
     obs = Observation(f"bronze-{load_id}")
-    rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("scrape_date").alias("newest"))
-    append_partitioned(spark, rows, lake.bronze, "scrape_date")
+    append_partitioned(spark, rows, lake.bronze, "scrape_date", (obs, _write_metrics("scrape_date")))
     metrics = obs.get
     report.written["bronze"] = (metrics["rows"], metrics["newest"])
     _step(report, "bronze_append", stop_after)
@@ -168,8 +172,7 @@ def run_silver(
         return empty
     rows = to_silver(batch.select(*schemas.BRONZE_COLUMNS), placeholder)
     obs = Observation(f"silver-{uuid.uuid4().hex}")
-    rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("scrape_date").alias("newest"))
-    replace_partitions(spark, rows, lake.silver, "scrape_date")
+    replace_partitions(spark, rows, lake.silver, "scrape_date", (obs, _write_metrics("scrape_date")))
     metrics = obs.get
     report.written["silver"] = (metrics["rows"], metrics["newest"])
     _step(report, "silver_write", stop_after)
@@ -208,8 +211,7 @@ def run_gold(
         return empty
     rows = to_gold(batch)
     obs = Observation(f"gold-{uuid.uuid4().hex}")
-    rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("Scrape_Date").alias("newest"))
-    replace_partitions(spark, rows, lake.gold, "Scrape_Date")
+    replace_partitions(spark, rows, lake.gold, "Scrape_Date", (obs, _write_metrics("Scrape_Date")))
     metrics = obs.get
     report.written["gold"] = (metrics["rows"], metrics["newest"])
     _step(report, "gold_write", stop_after)

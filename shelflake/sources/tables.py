@@ -76,6 +76,19 @@ def read_table(spark: SparkSession, path: str, schema: StructType, partition_col
     return conform(df, [f.name for f in schema.fields])
 
 
+def _prepared(df: DataFrame, partition_col: str, metrics) -> DataFrame:
+    """Rows rebalanced by date, with optional ``(Observation, columns)`` metrics.
+
+    The metrics are attached after the rebalance so they are collected even
+    when the batch turns out empty.
+    """
+    out = by_date(df, partition_col)
+    if metrics is not None:
+        observation, columns = metrics
+        out = out.observe(observation, *columns)
+    return out
+
+
 def by_date(df: DataFrame, partition_col: str) -> DataFrame:
     """Group rows by their partition value before a partitioned write.
 
@@ -106,14 +119,17 @@ def check_schema(spark: SparkSession, df: DataFrame, path: str, partition_col: s
         raise SchemaMismatch(f"batch schema {_shape(incoming)} does not match table {path}: {_shape(stored)}")
 
 
-def append_partitioned(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
-    """Append rows to a date-partitioned table after checking its schema."""
+def append_partitioned(spark: SparkSession, df: DataFrame, path: str, partition_col: str, metrics=None) -> None:
+    """Append rows to a date-partitioned table after checking its schema.
+
+    ``metrics`` may be ``(Observation, columns)`` to collect during the write.
+    """
     check_schema(spark, df, path, partition_col)
-    by_date(df, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    _prepared(df, partition_col, metrics).write.mode("append").partitionBy(partition_col).parquet(path)
     _record_schema(spark, df, path, partition_col)
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str, metrics=None) -> None:
     """Write rows, replacing only the date partitions present in ``df``.
 
     Partitions not in the batch are untouched, so a replayed batch replaces
@@ -121,7 +137,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     """
     check_schema(spark, df, path, partition_col)
     (
-        by_date(df, partition_col)
+        _prepared(df, partition_col, metrics)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
