@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+import shelflake
 from shelflake import schemas, settings
 from shelflake.functions import cards as C
 from shelflake.functions import parsing as P
 from shelflake.operators.sequence import sequence_number
 
-# Ship the helper by value so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(C)
+# Ship this package's code to executors by value, so their Python workers
+# need not have the package installed or on their path.
+cloudpickle.register_pickle_by_value(shelflake)
 
 FIELDS = list(C.FIELD_SELECTORS)
 STARS = [f"s{k}" for k in range(5, 0, -1)]
