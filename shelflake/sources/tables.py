@@ -12,7 +12,8 @@ import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from shelflake.operators.cleaning import conform
 from shelflake.schemas import with_partition_last
@@ -23,8 +24,26 @@ class SchemaMismatch(ValueError):
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """An input table stored as ``<folder>/<name>.parquet``.
+
+    Times stored without a zone are UTC wall-clock times; they are read as
+    instants, so later formatting in UTC is right whatever the session zone.
+    """
+    return utc_instants(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def utc_instants(df: DataFrame) -> DataFrame:
+    """Zone-less timestamp columns as instants, reading their values as UTC."""
+    if not any(isinstance(f.dataType, TimestampNTZType) for f in df.schema.fields):
+        return df
+    return df.select(
+        [
+            F.from_utc_timestamp(F.col(f"`{f.name}`").cast("timestamp"), F.current_timezone()).alias(f.name)
+            if isinstance(f.dataType, TimestampNTZType)
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
 
 
 def _schema_record(path: str) -> str:
