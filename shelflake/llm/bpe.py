@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from shelflake.llm.pretokens import Splitter, grouped
+from shelflake.llm.word_batches import in_slices
 
 ID = np.dtype("<u4")
 
 # Merged pre-tokens that a worker remembers; it starts afresh beyond that.
-_REMEMBERED = 300_000
+_REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -146,7 +147,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(shared)
-        for batch in batches:
+        for batch in in_slices(batches, at):
             texts = batch.column(at).fill_null("").to_numpy(zero_copy_only=False).tolist()
             ids, counts = codec.encode(texts)
             added = [packed(ids, counts), packed(codec.ends(ids, counts), counts), pa.array(counts)]
@@ -163,7 +164,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(shared)
-        for batch in batches:
+        for batch in in_slices(batches, len(schema) - 1):
             decoded = [codec.decode(ids or b"") for ids in batch.column(len(schema) - 1).to_numpy(zero_copy_only=False).tolist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(decoded, pa.binary())], names=schema.names)
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.llm.text import with_results
+from shelflake.llm.word_batches import in_slices
 
 # Bytes of labels that a trie holds in memory before it gives up a subtree.
 TRIE_BYTES = 64 << 20
@@ -165,11 +166,11 @@ def text_owners(docs: DataFrame, keep: str = "smallest", trie_bytes: int = TRIE_
     final = pa.schema([("digest", pa.binary()), ("keep_id", pa.int64()), ("group_size", pa.int64())])
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = ((body, i, 1) for b in batches for i, body in zip(b.column(0).to_pylist(), _bodies(b.column(1))))
+        found = ((body, i, 1) for b in in_slices(batches, 1) for i, body in zip(b.column(0).to_pylist(), _bodies(b.column(1))))
         return _batches(combined(found, prefer, trie_bytes), lambda e: (len(e[0]), hashlib.sha256(e[0]).digest(), *e), local)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ([b.column(k).to_numpy(zero_copy_only=False).tolist() if k == 0 else b.column(k).to_pylist() for k in range(3)] for b in batches)
+        columns = ([b.column(k).to_numpy(zero_copy_only=False).tolist() if k == 0 else b.column(k).to_pylist() for k in range(3)] for b in in_slices(batches, 0))
         found = (entry for each in columns for entry in zip(*each))
         return _batches(merged(found, prefer, trie_bytes), lambda e: (hashlib.sha256(e[0]).digest(), *e[1:]), final)
 
@@ -192,7 +193,7 @@ def mark_duplicates(docs: DataFrame, keep: str = "smallest", trie_bytes: int = T
     at = names.index("text")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, at):
             digests = [hashlib.sha256(body).digest() for body in _bodies(batch.column(at))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.binary())], names=schema.names)
 

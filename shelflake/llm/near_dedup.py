@@ -1,11 +1,12 @@
 """Near duplicates: documents that share most of their word shingles.
 
 1. Every text becomes the set of its shingle hashes and a fast similarity sketch
-   of that set. Equal sets form one node from here on, so copies cost nothing.
+   of that set. Equal sets form one node from here on, named by its least id,
+   so copies cost nothing.
 2. Nodes that agree in a whole band of their sketches meet in a bucket. A pair at
    the threshold meets in at least one bucket with probability 1 - 3e-6.
 3. In each bucket, nodes are compared with one leader, on their full sets. Those
-   found similar join its component. Another leader gets a turn after that.
+   found similar join its component.
 4. Where a bucket still holds several components, all pairs between the largest
    and the others, and among the others, are compared. So no link is lost, and
    pairs inside a component are never listed.
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.llm.components import connected
+from shelflake.llm.word_batches import in_slices
 from shelflake.session import shared_dir
 
 BANDS, ROWS = 32, 5
@@ -92,7 +94,7 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _nodes(shingles: np.ndarray, text: np.ndarray, texts: int) -> list[pa.Array]:
+def _identities(shingles: np.ndarray, text: np.ndarray, texts: int) -> list[pa.Array]:
     """Two hashes of each whole set, independent of the order of its elements."""
     sums = []
     for seed in (1, 2):
@@ -103,10 +105,10 @@ def _nodes(shingles: np.ndarray, text: np.ndarray, texts: int) -> list[pa.Array]
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, its ``node`` (the identity of its set) and a hash per band."""
+    """Per document: doc_id, n_shingles, the identity of its ``set`` and a hash per band."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             texts = len(batch)
             shingles, text = shingle_sets(batch.column(1), width)
             rows = sketches(shingles, text, texts).reshape(texts, BANDS, ROWS)
@@ -116,30 +118,27 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
             columns = [
                 batch.column(0),
                 pa.array(np.bincount(text, minlength=texts)),
-                *_nodes(shingles, text, texts),
+                *_identities(shingles, text, texts),
                 _lists(bands.ravel(), np.full(texts, BANDS)),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "a", "b", "bands"])
 
     schema = "doc_id long, n_shingles long, a long, b long, bands array<long>"
     found = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, schema)
-    return found.select("doc_id", "n_shingles", F.struct("a", "b").alias("node"), "bands")
+    return found.select("doc_id", "n_shingles", F.struct("a", "b").alias("set"), "bands")
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``(node, shingles)`` for the wanted nodes, read again from one document of each."""
+def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """``(node, shingles)`` for the given nodes, from their documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles, text = shingle_sets(batch.column(0), width)
-            counts = np.bincount(text, minlength=len(batch))
-            columns = [*_nodes(shingles, text, len(batch)), _lists(shingles, counts), batch.column(1)]
-            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "shingles", "node"])
+        for batch in in_slices(batches, 1):
+            shingles, text = shingle_sets(batch.column(1), width)
+            columns = [batch.column(0), _lists(shingles, np.bincount(text, minlength=len(batch)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id").select("text", "node")
-    found = texts.mapInArrow(read, "a long, b long, shingles array<long>, node struct<a: long, b: long>")
-    # An id that is used for several texts brings them all; only the wanted one fits.
-    return found.where(F.struct("a", "b") == F.col("node")).select("node", "shingles")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text").join(nodes, "node", "left_semi")
+    return texts.mapInArrow(read, "node long, shingles array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -151,36 +150,27 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("a", "b")
 
 
-def _with_components(members: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Bucket members with their component so far; a node without links is its own."""
-    if links is None:
-        return members.withColumn("component", F.col("node"))
-    found = members.join(connected(links), "node", "left")
-    return found.withColumn("component", F.coalesce("component", "node"))
+def _contested(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, each with the bucket's largest: its name and a leader."""
+    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("leader"))
+    main = F.max(F.struct("size", "component", "leader")).alias("main")
+    buckets = sizes.groupBy("bucket").agg(main, F.count(F.lit(1)).alias("components")).where("components > 1")
+    return members.join(buckets.select("bucket", "main"), "bucket")
 
 
 def link_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough links between similar nodes to connect all that belong together, given ``(bucket, node, n)``."""
-    links = None
-    for turn in range(3):
-        placed = _with_components(members, links)
-        sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first"), F.max("node").alias("last"))
-        main = F.max(F.struct("size", "component", "first", "last")).alias("main")
-        open_buckets = sizes.groupBy("bucket").agg(main, F.count(F.lit(1)).alias("components")).where("components > 1")
-        open_members = placed.join(open_buckets, "bucket").select("bucket", "node", "n", "component", "main").checkpoint()
-        if open_members.isEmpty():
-            break
-        others = open_members.where(F.col("component") != F.col("main.component"))
-        if turn < 2:
-            leader = F.col("main.first") if turn == 0 else F.col("main.last")
-            pairs = others.select(leader.alias("a"), F.col("node").alias("b"))
-        else:
-            rest = open_members.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"))
-            near = (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("component") != F.col("with"))
-            pairs = others.join(rest, "bucket").where(near).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-        found = _similar(pairs.distinct(), sets, percent)
-        links = (found if links is None else links.union(found)).checkpoint()
-    return links
+    alone = _contested(members.withColumn("component", F.col("node")))
+    stars = alone.select(F.col("main.leader").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
+    links = _similar(stars, sets, percent).checkpoint()
+
+    found = members.join(connected(links), "node", "left")
+    apart = _contested(found.withColumn("component", F.coalesce("component", "node"))).checkpoint()
+    others = apart.where(F.col("component") != F.col("main.component"))
+    rest = apart.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"))
+    near = (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("component") != F.col("with"))
+    pairs = others.join(rest, "bucket").where(near).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+    return links.union(_similar(pairs.distinct(), sets, percent))
 
 
 def mark_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -192,27 +182,20 @@ def mark_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     to) and ``kept``, true for the document of that id. A text with fewer words
     has them all as one shingle. A NULL or empty text and one without words is
     linked with nothing. Rows without an id are linked with equal shingle sets
-    only. Rows that repeat the id that stays all stay. An empty table gives no
+    only. An id is taken to name one text. Rows that repeat the id that stays all stay. An empty table gives no
     rows.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     sketched = sketch_documents(docs, width).checkpoint()
-    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    dealt = nodes.where("doc_id is not null").select("node", "n", "doc_id", F.explode("bands").alias("bucket"))
+    nodes = sketched.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    dealt = nodes.where("node is not null").select("node", "n", F.explode("bands").alias("bucket"))
     crowded = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     met = dealt.join(crowded, "bucket", "left_semi").checkpoint()
-    sets = _full_sets(docs, met.select("doc_id", "node").distinct(), width).checkpoint()
-    links = link_nodes(met.select("bucket", "node", "n"), sets, percent)
-
-    ids = nodes.select("node", "doc_id")
-    if links is not None:
-        groups = ids.join(connected(links), "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
-        least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        ids = groups.join(least, "component").select("node", "component_id")
-    else:
-        ids = ids.withColumnRenamed("doc_id", "component_id")
-    placed = sketched.select("doc_id", "n_shingles", "node").join(ids, "node", "left")
+    sets = _full_sets(docs, met.select("node").distinct(), width).checkpoint()
+    components = connected(link_nodes(met, sets, percent))
+    ids = nodes.select("set", "node").join(components, "node", "left").select("set", F.coalesce("component", "node").alias("component_id"))
+    placed = sketched.select("doc_id", "n_shingles", "set").join(ids, "set", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     marked = placed.select("doc_id", "n_shingles", component.alias("component_id"))
     return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -1,8 +1,8 @@
 """Language-model scores by masked pseudo-likelihood.
 
-A small network predicts every word from the words on both sides of it; the sum
-of the log-probabilities scores the text. Words are hashed to codes of eight
-bits and predicted as two halves of four bits, which keeps the network small for
+A small network predicts every word from the two words on each side of it; the
+sum of the log-probabilities scores the text. Words are hashed to codes of ten
+bits and predicted as two halves of five bits, which keeps the network small for
 any vocabulary; the codes of frequent words stand out, as they take most places.
 
 Every task trains a copy of the network on all words of its documents, and Spark
@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from shelflake.llm.word_batches import lower_words
+from shelflake.llm.word_batches import in_slices, lower_words
 
-_HALF = 16
+_HALF = 32
 _CODES = _HALF * _HALF
 _EDGE = _CODES  # stands for a place before or after the text
-_SIDES = (-1, 1)
+_SIDES = (-2, -1, 1, 2)
 _BATCH = 4096
 
 # Sums each half of the scores when multiplied with them.
@@ -36,7 +36,7 @@ _HALVES = np.repeat(np.eye(2, dtype=np.float32), _HALF, axis=0)
 class Network:
     """Sums an embedding for each neighbour, applies tanh, and predicts both halves of the word's code."""
 
-    def __init__(self, hidden: int = 16, seed: int = 1) -> None:
+    def __init__(self, hidden: int = 24, seed: int = 1) -> None:
         self.hidden = hidden
         self.shapes = [(len(_SIDES), _CODES + 1, hidden), (hidden,), (hidden, 2 * _HALF), (2 * _HALF,)]
         draw = np.random.default_rng(seed)
@@ -100,13 +100,13 @@ def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, around, counts
 
 
-def train(docs: DataFrame, hidden: int = 16, rate: float = 0.1) -> Network:
+def train(docs: DataFrame, hidden: int = 24, rate: float = 0.1) -> Network:
     """One pass over all words of all documents, in parallel, and the average of the copies."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = Network(hidden), 0
         squares = np.full_like(network.weights, 1e-6)
-        for batch in batches:
+        for batch in in_slices(batches, 0):
             codes, around, _ = windows(batch.column(0))
             for begin in range(0, len(codes), _BATCH):
                 part = slice(begin, begin + _BATCH)
@@ -143,7 +143,7 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Network(hidden)
         model.use(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches, at):
             codes, around, counts = windows(batch.column(at))
             parts = [slice(begin, begin + 4 * _BATCH) for begin in range(0, len(codes), 4 * _BATCH)]
             found = np.concatenate([np.zeros(0), *(model.log_likelihood(codes[part], around[:, part]) for part in parts)])

@@ -23,8 +23,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from shelflake.llm.pretokens import Splitter, grouped
+from shelflake.llm.word_batches import in_slices
 
-_REMEMBERED = 500_000
+_REMEMBERED = 300_000
 
 
 def whole_tokens(tokenizer: Tokenizer) -> list[str]:
@@ -115,7 +116,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         state = shared.value
         if "counter" not in state:  # later tasks of the worker find what earlier ones counted
             state["counter"] = Counter(state["definition"], state["whole"])
-        for batch in batches:
+        for batch in in_slices(batches, at):
             texts = batch.column(at).fill_null("").to_numpy(zero_copy_only=False).tolist()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(state["counter"].count(texts))], names=schema.names)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shelflake.llm.word_batches import lower_words
+from shelflake.llm.word_batches import in_slices, lower_words
 
 # Characters are told apart as 64 symbols, and sequences of four as 24 bits. That
 # bounds the model whatever the corpus: at most 2**24 sequences.
@@ -113,7 +113,7 @@ def _excess(docs: DataFrame, evidence: Evidence, margin: float) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = object.__new__(Evidence)
         vars(model).update(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches, at):
             words, places, counts = lower_words(batch.column(at))
             beyond = np.maximum(model.of(words) - margin, 0)[places]
             total = np.bincount(np.repeat(np.arange(len(counts)), counts), weights=beyond, minlength=len(counts))
@@ -157,7 +157,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ma
     shared = docs.sparkSession.sparkContext.broadcast(symbol_table())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 0):
             words, at, counts = lower_words(batch.column(0))
             toxic = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), counts)
             yield _count(words, at, toxic, shared.value)

@@ -1,12 +1,27 @@
-"""Words of many texts at once, for models that run inside tasks."""
+"""Texts inside tasks: Arrow batches of bounded size, and the words of many texts at once."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], text: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of text, which is column number ``text``.
+
+    What a task holds at once then depends on this size and on its longest text.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
+        for begin, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield batch.slice(begin, end - begin)
+
+
 def lower_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct lower-case words, the word at each place of the joined texts, and the words of each text.
 
