@@ -107,19 +107,22 @@ class Node:
 
     def elements(self):
         """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, Node):
-                yield child
-                yield from child.elements()
+        waiting = self.children[::-1]
+        while waiting:  # a loop, since unclosed elements nest without limit
+            node = waiting.pop()
+            if isinstance(node, Node):
+                yield node
+                waiting += node.children[::-1]
 
     def text(self) -> str:
         """Visible text: hidden descendants are left out."""
-        parts = []
-        for child in self.children:
-            if isinstance(child, str):
-                parts.append(child)
-            elif not child.hidden():
-                parts.append(child.text())
+        parts, waiting = [], self.children[::-1]
+        while waiting:
+            node = waiting.pop()
+            if isinstance(node, str):
+                parts.append(node)
+            elif not node.hidden():
+                waiting += node.children[::-1]
         return "".join(parts)
 
 
@@ -271,7 +274,7 @@ def star_histogram(card: Node) -> list[str]:
                 if left is None or right is None:
                     continue
                 label = left.text().strip()
-                if label[:1].isdigit() and int(label[0]) in shares:
+                if label[:1] in ("1", "2", "3", "4", "5"):
                     shares[int(label[0])] = right.text().strip()
     return [shares[k] for k in range(5, 0, -1)]
 

@@ -50,10 +50,11 @@ def parse_star_map(text: Column | str) -> Column:
     """Parse a histogram such as ``{5: '61%', 4: '20%'}`` into a string map.
 
     Keys may be bare integers or quoted; values are single-quoted strings.
-    NULL or malformed text gives an empty map.
+    NULL or malformed text, also text around the braces, gives an empty map.
     """
+    whole = F.when(_col(text).rlike(r"^\s*\{[^{}]*\}\s*$"), _col(text))
     parsed = F.from_json(
-        _col(text),
+        whole,
         "map<string,string>",
         {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "mode": "PERMISSIVE"},
     )
@@ -89,12 +90,13 @@ def _truncate_to_int(x: Column) -> Column:
 def parse_sales_count(text: Column | str) -> Column:
     """Monthly sales by the production rule.
 
-    NULL gives 0. A number directly followed by capital ``K`` gives the whole
-    part of that number times 1000 (``2.5K+`` gives 2000). Otherwise the first
+    NULL gives 0. Digits, with or without a dot and more digits, directly
+    followed by capital ``K`` give the whole part of that number times 1000
+    (``2.5K+`` gives 2000, but ``2.K`` gives 2). Otherwise the first
     run of digits (``1,000+`` gives 1); no digit gives NULL.
     """
     c = _col(text)
-    k_number = F.regexp_extract(c, r"([0-9]+\.?[0-9]*)K", 1)
+    k_number = F.regexp_extract(c, r"(\d+(?:\.\d+)?)K", 1)
     digits = F.regexp_extract(c, r"([0-9]+)", 1)
     thousands = (F.floor(k_number.try_cast("double")) * F.lit(1000)).try_cast("int")
     plain = F.when(digits != "", digits.try_cast("int"))

@@ -96,5 +96,6 @@ def discount_anomalies(mart: DataFrame, threshold: float = 3.5, accuracy: int =
         "median",
         "spread",
         z.alias("score"),
-        ((z > threshold) | (F.col("ratio") > 1)).alias("is_anomaly"),
+        # A list price of 0 has no ratio and cannot be right; without a spread only the ratio counts.
+        (F.coalesce(z > threshold, F.lit(False)) | F.coalesce(F.col("ratio") > 1, F.col("MRP") == 0, F.lit(False))).alias("is_anomaly"),
     )

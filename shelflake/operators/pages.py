@@ -12,11 +12,12 @@ def search_page_grid(targets: DataFrame, search_url: str = settings.SEARCH_URL,
     """One search URL per active target and page 1 to its page count.
 
     The search terms are trimmed and URL-encoded into parameter ``k``; pages
-    after the first add ``&page=N``.
+    after the first add ``&page=N``. A target with no pages gives no rows.
     """
     active = targets.where(F.col("active"))
     pages = F.coalesce(F.col("max_pages"), F.lit(default_pages))
-    grid = active.select("category", "search_terms", F.explode(F.sequence(F.lit(1), pages)).alias("page"))
+    wanted = active.withColumn("pages", pages).where("pages >= 1")
+    grid = wanted.select("category", "search_terms", F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page"))
     base = F.concat(F.lit(search_url + "?k="), F.url_encode(F.trim(F.col("search_terms"))))
     url = F.when(F.col("page") == 1, base).otherwise(F.concat(base, F.lit("&page="), F.col("page").cast("string")))
     return grid.select("category", F.col("page").cast("int"), url.alias("url"))

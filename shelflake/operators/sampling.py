@@ -38,8 +38,11 @@ def stratified_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
     With one fraction for every stratum, an independent draw per row is a
     stratified sample: each category keeps about ``fraction`` of its rows.
-    The draw is seeded, so the same input and seed give the same rows.
+    The draw is a hash of the seed and the row itself, so the same seed gives
+    the same rows however they are stored or partitioned; equal rows are kept
+    or left out together.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    return df.where(F.rand(seed) < fraction)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{name}`") for name in df.columns]), F.lit(1 << 30))
+    return df.where(draw < int(fraction * (1 << 30)))

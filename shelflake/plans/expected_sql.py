@@ -35,7 +35,7 @@ def _reviews(col: str) -> str:
 
 
 def _sales(col: str) -> str:
-    k = f"regexp_extract({col}, '([0-9]+\\.?[0-9]*)K', 1)"
+    k = f"regexp_extract({col}, '([0-9]+(\\.[0-9]+)?)K', 1)"
     d = f"regexp_extract({col}, '([0-9]+)', 1)"
     return (
         f"CASE WHEN {col} IS NULL THEN 0 WHEN {k} <> '' THEN TRY_CAST(floor(CAST({k} AS DOUBLE)) * 1000 AS INTEGER) "
@@ -75,10 +75,7 @@ def _percent(col: str, reviews: str) -> str:
 
 
 def _short(col: str) -> str:
-    return (
-        f"CASE WHEN len(string_split({col}, ' ')) <= 5 THEN {col} "
-        f"ELSE array_to_string(string_split({col}, ' ')[1:5], ' ') END"
-    )
+    return f"array_to_string(string_split({col}, ' ')[1:5], ' ')"
 
 
 _RAW = (

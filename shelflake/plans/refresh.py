@@ -89,14 +89,20 @@ def after_mark(df: DataFrame, date_col: str, mark: dt.date, inclusive: bool = Fa
     return df.where(col >= F.lit(mark) if inclusive else col > F.lit(mark))
 
 
-def _recover_pending(spark: SparkSession, lake: Lake) -> None:
-    """Finish loads that appended to bronze but stopped before the ledger save."""
+def _not_yet_stored(spark: SparkSession, lake: Lake, rows: DataFrame) -> DataFrame:
+    """Rows without those that an interrupted load has already put into bronze.
+
+    A load may stop at any point of its write, so some rows of its files can be
+    there and others not. Its files are in no ledger and are loaded again; the
+    listings found in bronze are then left out.
+    """
     pending = state.read_intents(spark, lake).join(state.read_ledger(spark, lake), "path", "left_anti")
     if pending.isEmpty():
-        return
-    landed = read_bronze(spark, lake).select(F.col("source_file").alias("path")).distinct()
-    committed = pending.join(landed, "path", "left_semi").select("path", "load_id")
-    committed.write.mode("append").parquet(lake.ledger)
+        return rows
+    files = pending.select(F.col("path").alias("source_file"))
+    listing = ["source_file", "Category", "Product_ID"]
+    stored = read_bronze(spark, lake).join(files, "source_file", "left_semi").select(*listing)
+    return rows.join(stored.distinct().checkpoint(), listing, "left_anti").select(*rows.columns)
 
 
 def ingest_new_files(
@@ -116,7 +122,6 @@ def ingest_new_files(
     read back from the table (empty when nothing is new).
     """
     report = report or RunReport()
-    _recover_pending(spark, lake)
     fresh = new_files(listing, state.read_ledger(spark, lake)).select("path")
     empty = spark.createDataFrame([], schemas.BRONZE_SCHEMA)
     if fresh.isEmpty():
@@ -124,6 +129,7 @@ def ingest_new_files(
         return empty
     load_id = uuid.uuid4().hex
     report.load_id = load_id
+    interrupted = not state.read_intents(spark, lake).join(fresh, "path", "left_semi").isEmpty()
     state.record_intent(fresh, lake, load_id)
     _step(report, "bronze_intent", stop_after)
 
@@ -133,6 +139,8 @@ def ingest_new_files(
     else:
         raw = landed.join(files.withColumnRenamed("path", "source_file"), "source_file", "left_semi")
     rows = to_bronze(raw, True)
+    if interrupted:
+        rows = _not_yet_stored(spark, lake, rows)
     obs = Observation(f"bronze-{load_id}")
     append_partitioned(spark, rows, lake.bronze, "scrape_date", (obs, _write_metrics("scrape_date")))
     metrics = obs.get

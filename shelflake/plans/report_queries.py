@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflake import schemas
 from shelflake.operators import analytics as A
@@ -17,7 +18,7 @@ from shelflake.operators.sampling import approx_distinct, approx_quartiles, stra
 from shelflake.plans import refresh as R
 from shelflake.plans.layer_queries import gold_rows, landed, new_lake, read_stage_marks, silver_rows
 from shelflake.sources.catalog import catalog_objects, register_lake
-from shelflake.sources.tables import read_input, replace_partitions
+from shelflake.sources.tables import read_input, read_table, replace_partitions
 
 # --- quality -------------------------------------------------------------------
 
@@ -42,8 +43,9 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write every rejected distinct landed row next to silver; return the table."""
     lake = new_lake(spark, "quarantine")
     Q.rejected_rows(landed(spark, folder)).write.mode("overwrite").partitionBy("reason").parquet(lake.quarantine)
-    stored = spark.read.parquet(lake.quarantine)
-    return stored.select("source_file", "Category", "Product_ID", "reason", "Title", "Price_After_Discount", "MRP", "TIMESTAMP")
+    columns = ["source_file", "Category", "Product_ID", "reason", "Title", "Price_After_Discount", "MRP", "TIMESTAMP"]
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    return read_table(spark, lake.quarantine, schema, "reason")
 
 
 def preview_bronze(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:

@@ -28,7 +28,7 @@ def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def new_files_in_order(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """New run files sorted by path with their 1-based ``seq``."""
     fresh = new_files(listing, ledger).select("path", "modified_at")
-    return global_sequence(fresh, ["path"], "seq").select("seq", "path", "modified_at")
+    return global_sequence(fresh, ["path"], "seq").select("seq", "path", "modified_at").orderBy("seq")
 
 
 def ledger_after_load(ledger: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -48,9 +48,10 @@ def mark_dates(marks: DataFrame) -> DataFrame:
     The text is trimmed of all surrounding white space (newlines included)
     and read strictly as ``yyyy-MM-dd``; unreadable text fails the job rather
     than guessing. A stage with no row, or a NULL mark, reads as 1970-01-01.
-    With several rows for a stage the latest ``written_at`` wins.
+    With several rows for a stage the latest ``written_at`` wins; a row without
+    one counts as the oldest.
     """
-    latest = marks.groupBy("stage").agg(F.max_by("mark", "written_at").alias("mark"))
+    latest = marks.groupBy("stage").agg(F.max(F.struct("written_at", "mark"))["mark"].alias("mark"))
     stages = marks.sparkSession.createDataFrame([(s,) for s in STAGES], "stage string")
     trimmed = F.regexp_replace(F.col("mark"), r"^\s+|\s+$", "")
     parsed = F.to_date(trimmed, settings.MARK_FORMAT)
