@@ -65,13 +65,15 @@ def to_silver(
     bronze: DataFrame,
     placeholder: str = settings.PLACEHOLDER_IMAGE_URL,
     sales_rule: str = "production",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Clean and type bronze rows into silver listings.
 
     Order matters: the histogram is split before placeholder nulls are cleared
     (so a ``'null'`` share becomes NULL), and the rating and star shares read
     the cleaned review count. ``sales_rule`` picks the monthly-sales parser:
-    ``production`` truncates ``2.5K`` to 2000, ``exact`` keeps 2500.
+    ``production`` truncates ``2.5K`` to 2000, ``exact`` keeps 2500. Columns
+    named in ``carry`` follow the silver columns unchanged.
     """
     if sales_rule not in ("production", "exact"):
         raise ValueError(f"unknown sales rule {sales_rule!r}")
@@ -92,6 +94,7 @@ def to_silver(
         P.parse_money("Price_After_Discount").alias("_price"),
         P.parse_money("MRP").alias("_mrp"),
         P.short_name("Title").alias("Product_Name"),
+        *carry,
     )
     priced = typed.where(F.col("_price").isNotNull() | F.col("_mrp").isNotNull())
     return priced.select(
@@ -99,6 +102,7 @@ def to_silver(
         F.coalesce(F.col("_price"), F.col("_mrp")).alias("Price_After_Discount"),
         F.coalesce(F.col("_mrp"), F.col("_price")).alias("MRP"),
         F.col("Product_Name"),
+        *carry,
     )
 
 

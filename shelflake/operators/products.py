@@ -2,8 +2,8 @@
 
 No listing carries a stable product key, so products are recovered from the
 listings themselves. Both jobs avoid comparing listings pairwise: identity
-propagates labels through shared keys, and recommendations compare each
-product with one best candidate per price band.
+propagates labels through shared keys, and recommendations offer each product
+the best cheaper one of every group it belongs to.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake import settings
-from shelflake.operators.joins import checked_broadcast
 from shelflake.operators.layers import latest_per_group
 from shelflake.session import shared_dir
 
@@ -20,7 +19,7 @@ from shelflake.session import shared_dir
 _NO_CATEGORY = "\u0000"
 
 
-def identity_clusters(silver: DataFrame, placeholder: str = settings.PLACEHOLDER_IMAGE_URL, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(silver: DataFrame, placeholder: str = settings.PLACEHOLDER_IMAGE_URL) -> DataFrame:
     """Connected components of titles linked by a shared image or short name.
 
     Nodes are distinct (Category, Title) pairs. Instead of linking every two
@@ -29,8 +28,8 @@ def identity_clusters(silver: DataFrame, placeholder: str = settings.PLACEHOLDER
     key takes the least label of its nodes, each node the least label of its
     keys. Labels start as the title, so at the fixed point a node's label is
     the least title of its component. Each round's labels are checkpointed
-    to the shared folder to keep the plan small. ``max_rounds`` only guards
-    against a runaway loop; it raises rather than return a partial answer.
+    to the shared folder to keep the plan small. It ends when a round changes
+    nothing; labels only ever get smaller, so it does.
     """
     shared_dir(silver.sparkSession)
     cat = F.coalesce(F.col("Category"), F.lit(_NO_CATEGORY)).alias("cat")
@@ -40,8 +39,9 @@ def identity_clusters(silver: DataFrame, placeholder: str = settings.PLACEHOLDER
     )
     by_name = rows.select("cat", "Title", F.concat(F.lit("n:"), F.col("Product_Name")).alias("key"))
     edges = by_image.unionByName(by_name).distinct().checkpoint()
-    labels = rows.select("cat", "Title").distinct().withColumn("label", F.col("Title")).checkpoint()
-    for _ in range(max_rounds):
+    # Every title has a short name and so an edge.
+    labels = edges.select("cat", "Title").distinct().withColumn("label", F.col("Title")).checkpoint()
+    while True:
         key_label = edges.join(labels, ["cat", "Title"]).groupBy("cat", "key").agg(F.min("label").alias("klabel"))
         node_label = edges.join(key_label, ["cat", "key"]).groupBy("cat", "Title").agg(F.min("klabel").alias("nlabel"))
         stepped = labels.join(node_label, ["cat", "Title"], "left").select(
@@ -55,75 +55,75 @@ def identity_clusters(silver: DataFrame, placeholder: str = settings.PLACEHOLDER
             .select("cat", "Title", F.least(F.col("label"), F.coalesce("hop", "label")).alias("label"), "old")
             .checkpoint()
         )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
         labels = updated.drop("old")
-        if changed == 0:
+        if updated.where(F.col("label") != F.col("old")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("cat", "label").agg(F.count(F.lit(1)).alias("size"))
     out = labels.join(sizes, ["cat", "label"])
     category = F.when(F.col("cat") == _NO_CATEGORY, F.lit(None).cast("string")).otherwise(F.col("cat"))
     return out.select(category.alias("Category"), "Title", F.col("label").alias("cluster_id"), "size")
 
 
-def _bayes_rating(df: DataFrame, prior_reviews: float) -> DataFrame:
-    """Rating shrunk toward the category mean by ``prior_reviews`` pseudo-reviews."""
-    mean = df.groupBy("Product_Category").agg(F.avg("Avg_Rating").alias("_mean"))
-    reviews = F.coalesce(F.col("Total_Reviews"), F.lit(0)).cast("double")
-    score = (reviews * F.coalesce("Avg_Rating", "_mean") + F.lit(prior_reviews) * F.col("_mean")) / (reviews + prior_reviews)
-    # Rounded so products with equal figures tie exactly, whatever the order
-    # in which the category mean was summed.
-    return df.join(checked_broadcast(mean), "Product_Category").withColumn("score", F.round(score, 6)).drop("_mean")
+def better_value(products: DataFrame) -> DataFrame:
+    """Cheaper products of the same category and date that are rated at least as high.
 
+    ``products`` has one row per Product_Category, Product_Name and Scrape_Date
+    with its ``price`` and ``rating``. Every word of a name is a group of similar
+    products, and so is the whole category. In each group a product is offered the
+    best-rated cheaper one, so it gets an offer whenever a better value exists.
+    Offers that several of its words lead to come first. Groups are reduced to
+    one row per price before they are put in order, and no two products are paired.
+    """
+    category = F.coalesce("Product_Category", F.lit(_NO_CATEGORY)).alias("cat")
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.lower("Product_Name"), r"\s+")))
+    dealt = products.where("rating is not null").select(category, "Scrape_Date", "Product_Name", "price", "rating", F.explode(words).alias("word"))
+    group = ["cat", "Scrape_Date", "word"]
+    best = F.max(F.struct("rating", (-F.col("price")).alias("less"), F.col("Product_Name").alias("name"))).alias("best")
+    cheaper = Window.partitionBy(*group).orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
+    offers = dealt.groupBy(*group, "price").agg(best).select(*group, "price", F.max("best").over(cheaper).alias("offer"))
+    met = dealt.join(offers, [*group, "price"]).where(F.col("offer.rating") >= F.col("rating"))
+    found = met.groupBy("cat", "Scrape_Date", "Product_Name", "price", "rating", "offer").agg(F.count_if(F.col("word") != "").alias("shared_words"))
+    return found.select(
+        F.nullif("cat", F.lit(_NO_CATEGORY)).alias("Product_Category"),
+        "Product_Name",
+        "Scrape_Date",
+        "price",
+        "rating",
+        F.col("offer.name").alias("recommended"),
+        (-F.col("offer.less")).alias("recommended_price"),
+        F.col("offer.rating").alias("recommended_rating"),
+        "shared_words",
+    )
 
-def recommendations(mart: DataFrame, prior_reviews: float = 50.0, band_ratio: float = 2.0) -> DataFrame:
-    """Better-value alternatives for each product on its category's newest date.
 
-    Products are bucketed into price bands growing by ``band_ratio``. For a
-    product, the candidates are the best-scored product of its own band and
-    the best-scored product of all cheaper bands of its category; a
-    candidate is recommended when it scores higher and costs less. Scores are
-    ratings shrunk toward the category mean, so a few glowing reviews do not
-    beat many good ones. Work per product is constant: one row per band is
-    aggregated, never one row per pair of products.
-    """
-    latest = latest_per_group(mart, "Product_Category", "Scrape_Date").where(F.col("Current_Price") > 0)
-    # One row per product, written once: the category means, the bands and
-    # the final comparison all read it.
-    products = latest.groupBy("Product_Category", "Product_Name").agg(
-        F.min("Current_Price").alias("Current_Price"),
-        F.max("Total_Reviews").alias("Total_Reviews"),
-        F.avg("Avg_Rating").alias("Avg_Rating"),
-    ).checkpoint(eager=True)
-    scored = _bayes_rating(products, prior_reviews).withColumn(
-        "band", F.floor(F.log(band_ratio, F.col("Current_Price"))).cast("int")
+def _products_by_date(mart: DataFrame) -> DataFrame:
+    """One row per product and date, with its lowest price and highest rating."""
+    shared_dir(mart.sparkSession)
+    return mart.groupBy("Product_Category", "Product_Name", "Scrape_Date").agg(
+        F.min("Current_Price").alias("price"), F.max("Avg_Rating").alias("rating")
+    ).checkpoint()
+
+
+def recommendations(mart: DataFrame) -> DataFrame:
+    """Better-value alternatives for each product on its category's newest date, most similar first."""
+    found = better_value(latest_per_group(_products_by_date(mart), "Product_Category", "Scrape_Date"))
+    order = [F.desc("shared_words"), F.desc("recommended_rating"), F.asc("recommended_price"), F.asc("recommended")]
+    own = Window.partitionBy("Product_Category", "Product_Name").orderBy(*order)
+    return found.drop("Scrape_Date").withColumn("rank", F.row_number().over(own))
+
+
+def recommendation_hits(mart: DataFrame) -> DataFrame:
+    """How many recommended products are still listed, and still cheaper, on the category's next date."""
+    products = _products_by_date(mart)
+    found = better_value(products)
+    days = products.select(F.col("Product_Category").alias("of"), F.col("Scrape_Date").alias("on")).distinct()
+    following = days.withColumn("next_date", F.lead("on").over(Window.partitionBy("of").orderBy("on"))).where("next_date is not null")
+    dated = found.join(following, F.col("Product_Category").eqNullSafe(F.col("of")) & (F.col("Scrape_Date") == F.col("on"))).drop("of", "on")
+    later = products.select(F.col("Product_Category").alias("of"), F.col("Product_Name").alias("name"), F.col("Scrape_Date").alias("on"), F.col("price").alias("later_price"))
+    listed = F.col("Product_Category").eqNullSafe(F.col("of")) & (F.col("recommended") == F.col("name")) & (F.col("next_date") == F.col("on"))
+    checked = dated.join(later, listed, "left")
+    return checked.groupBy("Product_Category", "Product_Name", "Scrape_Date", "next_date").agg(
+        F.sort_array(F.collect_set("recommended")).alias("recommended"),
+        F.count_if(F.col("later_price") < F.col("price")).alias("hits"),
+        F.avg(F.coalesce(F.col("later_price") < F.col("price"), F.lit(False)).cast("int")).alias("hit_rate"),
     )
-    best = F.max(F.struct(F.col("score"), (-F.col("Current_Price")).alias("neg_price"), F.col("Product_Name")))
-    per_band = scored.groupBy("Product_Category", "band").agg(best.alias("top"))
-    below = Window.partitionBy("Product_Category").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per category and band: bounded by categories times price bands.
-    bands = per_band.select("Product_Category", "band", "top", F.max("top").over(below).alias("cheaper_top"))
-    joined = scored.join(checked_broadcast(bands), ["Product_Category", "band"])
-    options = []
-    for kind, col in (("same_band", "top"), ("cheaper_band", "cheaper_top")):
-        cand = F.col(col)
-        ok = (
-            cand.isNotNull()
-            & (cand.Product_Name != F.col("Product_Name"))
-            & (cand.score > F.col("score"))
-            & (-cand.neg_price < F.col("Current_Price"))
-        )
-        options.append(
-            joined.where(ok).select(
-                "Product_Category",
-                "Product_Name",
-                F.lit(kind).alias("reason"),
-                F.col("Current_Price"),
-                F.col("score"),
-                cand.Product_Name.alias("recommended"),
-                (-cand.neg_price).alias("recommended_price"),
-                cand.score.alias("recommended_score"),
-            )
-        )
-    return options[0].unionByName(options[1])

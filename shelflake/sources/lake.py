@@ -37,6 +37,10 @@ class Lake:
     def gold(self) -> str:
         return self._at("gold", "dashboard_mart")
 
+    @property
+    def text_mart(self) -> str:
+        return self._at("gold", "product_texts")
+
     @property
     def ledger(self) -> str:
         """Run files already loaded into bronze: (path, load_id)."""

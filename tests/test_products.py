@@ -85,9 +85,9 @@ def test_recommendations_are_cheaper_and_better(spark):
     for r in recs:
         assert r["recommended"] != r["Product_Name"]
         assert by_name[r["recommended"]][2] < by_name[r["Product_Name"]][2]
-        assert r["recommended_score"] > r["score"]
-        if r["reason"] == "cheaper_band":
-            assert math.floor(math.log(by_name[r["recommended"]][2], 2)) < math.floor(math.log(by_name[r["Product_Name"]][2], 2))
+        assert by_name[r["recommended"]][5] >= by_name[r["Product_Name"]][5]
+    better = {a[1] for a in rows if any(b[2] < a[2] and b[5] >= a[5] for b in rows)}
+    assert {r["Product_Name"] for r in recs} == better
 
 
 def test_anomalies_flag_unit_prices(spark):

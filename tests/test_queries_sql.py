@@ -12,6 +12,8 @@ import pytest
 from conftest import assert_same, data_dir, duck
 from shelflake.plans import expected_sql as S
 from shelflake.plans import layer_queries as L
+from shelflake.plans import market_queries as K
+from shelflake.plans import market_sql as N
 from shelflake.plans import page_queries as G
 from shelflake.plans import report_queries as Q
 
@@ -73,6 +75,10 @@ QUERIES = {
     "search_page_grid": (Q.search_page_grid, S.SEARCH_PAGE_GRID_SQL),
     "duplicate_page_captures": (Q.duplicate_page_captures, S.DUPLICATE_PAGE_CAPTURES_SQL),
     "register_catalog": (Q.register_catalog, S.REGISTER_CATALOG_SQL),
+    "validated_refresh": (K.validated_refresh, N.VALIDATED_REFRESH_SQL),
+    "category_revenue_by_month": (K.category_revenue_by_month, N.CATEGORY_REVENUE_BY_MONTH_SQL),
+    "price_index_by_category": (K.price_index_by_category, N.PRICE_INDEX_BY_CATEGORY_SQL),
+    "discount_against_history": (K.discount_against_history, N.DISCOUNT_AGAINST_HISTORY_SQL),
     "csv_export_roundtrip": (G.csv_export_roundtrip, S.CSV_EXPORT_ROUNDTRIP_SQL),
 }
 
