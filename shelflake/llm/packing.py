@@ -1,7 +1,7 @@
 """Pack token ids into rows of equal length for training.
 
 Documents longer than a row are split into full rows and a rest; rests and short
-documents share rows. Each task packs its documents in blocks by best fit
+documents share rows. Each task encodes its documents and packs them in blocks by best fit
 decreasing: longest first, each into the open row with the least room that still
 fits. A segment tree over the amounts of room finds that row in a few steps.
 """
@@ -13,8 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelflake.llm.bpe import ID, encode_documents, packed
+from shelflake.llm.bpe import packed, share_ranks, worker_codec
+from shelflake.llm.word_batches import in_slices
 
 
 class Room:
@@ -120,29 +122,28 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = 2048, pad: in
     rows are packed one by one, and an empty table gives no rows.
     """
     kind = np.dtype(id_type)
-    encoded = encode_documents(docs.select("doc_id", "text"), ranks_path).select("doc_id", "token_ids")
+    shared = share_ranks(docs.sparkSession, ranks_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[bytes] = []
+        codec = worker_codec(shared)
+        if max(codec.tokens, default=0) > np.iinfo(kind).max:
+            raise ValueError(f"token id {max(codec.tokens)} does not fit {kind}")
+        ids: list[np.ndarray] = []
+        counts: list[np.ndarray] = []
         owners: list[int | None] = []
-        size = 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(waiting), dtype=ID)
-            if len(ids) and ids.max() > np.iinfo(kind).max:
-                raise ValueError(f"token id {ids.max()} does not fit {kind}")
-            counts = np.fromiter(map(len, waiting), dtype=np.int64, count=len(waiting)) // ID.itemsize
-            return pa.RecordBatch.from_pydict(_pack(ids.astype(kind), counts, owners, length, pad))
-
-        for batch in batches:
-            for owner, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False).tolist()):
-                owners.append(owner)
-                waiting.append(ids)
-                size += len(ids)
-                if size >= block_tokens * ID.itemsize:
-                    yield block()
-                    waiting, owners, size = [], [], 0
-        if waiting:
+            return pa.RecordBatch.from_pydict(_pack(np.concatenate(ids), np.concatenate(counts), owners, length, pad))
+
+        for batch in in_slices(batches, 1):
+            found, each = codec.encode(batch.column(1).fill_null("").to_numpy(zero_copy_only=False).tolist())
+            ids.append(found.astype(kind))
+            counts.append(each)
+            owners += batch.column(0).to_pylist()
+            if sum(map(len, ids)) >= block_tokens:
+                yield block()
+                ids, counts, owners = [], [], []
+        if owners:
             yield block()
 
-    return encoded.mapInArrow(pack, SCHEMA)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, SCHEMA)
