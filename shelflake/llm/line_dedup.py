@@ -57,7 +57,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     drops = placed.join(common, "key", "left_semi").groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
 
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), content_key(text).alias("doc"))
-    flagged = rows.join(drops, "doc", "left").select("row", _lines(filled("row.text")).alias("lines"), _keep_flags(F.col("dropped")).alias("keep"))
+    # Positions are small and spread evenly, so they are hashed; a merge join would sort whole texts.
+    flagged = rows.join(drops.hint("shuffle_hash"), "doc", "left").select("row", _lines(filled("row.text")).alias("lines"), _keep_flags(F.col("dropped")).alias("keep"))
     # Both results read the flags, so these are computed once for each text and not once for each line.
     kept = F.filter("lines", lambda line, i: F.coalesce(F.get("keep", i), F.lit(True)))
     cleaned = flagged.select(
