@@ -137,7 +137,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             columns = [batch.column(0), _lists(shingles, np.bincount(text, minlength=len(batch)))]
             yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text").join(nodes, "node", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text").join(nodes.hint("shuffle_hash"), "node", "left_semi")
     return texts.mapInArrow(read, "node long, shingles array<long>")
 
 
@@ -207,4 +207,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Rows without an id stay.
     """
     dropped = mark_near_duplicates(docs, width, percent).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Ids are hashed; a merge join would sort whole texts.
+    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
