@@ -160,12 +160,14 @@ def run_silver(
     placeholder: str = settings.PLACEHOLDER_IMAGE_URL,
     report: RunReport | None = None,
     stop_after: str | None = None,
+    sales_rule: str = "production",
 ) -> DataFrame:
     """Clean bronze dates after the silver mark (or from ``reprocess_from``).
 
     Written date partitions are replaced. The mark moves to the newest date
     written, after the write; when every row is rejected nothing is written
-    and the mark stays. Returns the silver rows of the processed dates.
+    and the mark stays. ``sales_rule`` is that of ``to_silver``. Returns the
+    silver rows of the processed dates.
     """
     report = report or RunReport()
     mark = state.current_mark(spark, lake, "silver")
@@ -178,7 +180,7 @@ def run_silver(
     if batch.isEmpty():
         report.written["silver"] = (0, None)
         return empty
-    rows = to_silver(batch.select(*schemas.BRONZE_COLUMNS), placeholder)
+    rows = to_silver(batch.select(*schemas.BRONZE_COLUMNS), placeholder, sales_rule)
     obs = Observation(f"silver-{uuid.uuid4().hex}")
     replace_partitions(spark, rows, lake.silver, "scrape_date", (obs, _write_metrics("scrape_date")))
     metrics = obs.get
@@ -238,6 +240,7 @@ def refresh(
     listing: DataFrame,
     stop_after: str | None = None,
     placeholder: str = settings.PLACEHOLDER_IMAGE_URL,
+    sales_rule: str = "production",
 ) -> tuple[DataFrame, RunReport]:
     """Run bronze, silver, gold and the view in order; return the latest snapshot.
 
@@ -250,7 +253,7 @@ def refresh(
     """
     report = RunReport()
     ingest_new_files(spark, lake, landed, listing, report, stop_after)
-    run_silver(spark, lake, None, placeholder, report, stop_after)
+    run_silver(spark, lake, None, placeholder, report, stop_after, sales_rule)
     run_gold(spark, lake, None, report, stop_after)
     if report.written.get("gold", (0, None))[0] == 0:
         return spark.createDataFrame([], schemas.GOLD_SCHEMA), report
@@ -263,13 +266,14 @@ def reprocess(
     lake: Lake,
     since: dt.date,
     placeholder: str = settings.PLACEHOLDER_IMAGE_URL,
+    sales_rule: str = "production",
 ) -> DataFrame:
     """Rebuild silver and gold partitions from ``since`` on from all bronze rows.
 
     Same-day and late files are included; earlier partitions are untouched.
     Both marks end at the newest date written.
     """
-    run_silver(spark, lake, since, placeholder)
+    run_silver(spark, lake, since, placeholder, sales_rule=sales_rule)
     return run_gold(spark, lake, since)
 
 

@@ -14,6 +14,8 @@ from shelflake import schemas
 from shelflake.operators import market as M
 from shelflake.operators import products as P
 from shelflake.operators.product_texts import product_texts
+from shelflake.plans import refresh
+from shelflake.sources.lake import Lake
 from shelflake.sources.run_files import read_batch_folder, union_batches
 
 DAY = dt.date(2025, 1, 6)  # a Monday
@@ -124,3 +126,12 @@ def test_batches_are_stacked_by_header_name(spark, tmp_path):
     assert stacked.columns == schemas.LANDED_SCHEMA.names
     got = {tuple(r) for r in stacked.select("Title", "MRP", "Category", "Rating").collect()}
     assert got == {('Pot, "big"', "9", None, None), ("null", None, "Home", None), (None, None, None, None)}
+
+
+def test_a_refresh_can_keep_fractions_of_a_thousand_sales(spark, tmp_path):
+    row = ("data/20250106_080000.csv", "Pot", "5", "4.5", "2.5K+ bought", "10", "20", None, None, "Home", "1", "2025-01-06 08:00:00")
+    landed = spark.createDataFrame([row], schemas.LANDED_SCHEMA)
+    listing = spark.createDataFrame([(row[0], 1, dt.datetime(2025, 1, 6, 9), False)], "path string, size_bytes long, modified_at timestamp, is_dir boolean")
+    for rule, sales in (("production", 2000), ("exact", 2500)):
+        latest, _ = refresh.refresh(spark, Lake(str(tmp_path / rule), database=f"rule_{rule}"), landed, listing, sales_rule=rule)
+        assert [r["Last_Month_Sales"] for r in latest.collect()] == [sales]
