@@ -1,27 +1,34 @@
 """Language-model scores by masked pseudo-likelihood.
 
-A small network predicts every word from the two words on each side of it; the
-sum of the log-probabilities scores the text. Words are hashed to codes of ten
-bits and predicted as two halves of five bits, which keeps the network small for
-any vocabulary; the codes of frequent words stand out, as they take most places.
+Every word is predicted from the two words on each side of it; the sum of the
+log-probabilities scores the text. A word's probability has two factors. A small
+network predicts the word's class, which is a code of ten bits in two halves of
+five, from the classes around it. The word's share of all words of its class is
+counted over the whole corpus, so that a rare word scores lower than a frequent
+one of the same class.
 
 Every task trains a copy of the network on all words of its documents, and Spark
-averages the copies weight by weight, each by the words it has seen. What is
-gathered grows with the corpus, while the network sent back has a fixed size.
+averages the copies weight by weight, each by the words it has seen. The counts
+have a row for each distinct word and grow with the corpus. The most frequent
+words, which take most places, are sent to all tasks; the others are joined.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
+from shelflake.llm.text import with_results
 from shelflake.llm.word_batches import in_slices, lower_words
+from shelflake.session import shared_dir
 
 _HALF = 32
 _CODES = _HALF * _HALF
@@ -87,9 +94,17 @@ class Network:
         return np.concatenate([embed.ravel(), inner.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)])
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The code of every word, the codes around it (one row per side), and the words of each text."""
-    words, at, counts = lower_words(texts)
+@dataclass
+class Model:
+    """The network, the count ``n`` of every distinct ``word``, and the words of each class."""
+
+    network: Network
+    words: DataFrame
+    class_sizes: np.ndarray
+
+
+def windows(words: list[str], at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code of every word and the codes around it (one row per side), for words as ``lower_words`` gives them."""
     coded = np.fromiter((zlib.crc32(word.encode()) % _CODES for word in words), dtype=np.int16, count=len(words))
     codes = coded[at]
     text = np.repeat(np.arange(len(counts)), counts)
@@ -97,17 +112,40 @@ def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for row, side in zip(around, _SIDES):
         here, there = (slice(-side, None), slice(None, side)) if side < 0 else (slice(None, -side), slice(side, None))
         row[here] = np.where(text[here] == text[there], codes[there], _EDGE)
-    return codes, around, counts
+    return codes, around
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """Each distinct word of all documents and how often it occurs, as ``word`` and ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 0):
+            words, at, _ = lower_words(batch.column(0))
+            found = pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(np.bincount(at, minlength=len(words)))], names=["word", "n"])
+            yield found.filter(pc.greater(found.column("n"), 0))
 
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-def train(docs: DataFrame, hidden: int = 24, rate: float = 0.1) -> Network:
-    """One pass over all words of all documents, in parallel, and the average of the copies."""
+
+def train(docs: DataFrame, hidden: int = 24, rate: float = 0.1) -> Model:
+    """The network after one pass over all words of all documents, and the counts of these words."""
+    shared_dir(docs.sparkSession)
+    words = count_words(docs).checkpoint()
+    code = F.pmod(F.crc32(F.col("word").cast("binary")), F.lit(_CODES))
+    sizes = words.groupBy(code.alias("code")).agg(F.sum("n").alias("n")).toPandas()
+    class_sizes = np.zeros(_CODES)
+    class_sizes[sizes["code"].to_numpy(dtype=int)] = sizes["n"].to_numpy(dtype=float)
+    return Model(train_network(docs, hidden, rate), words, class_sizes)
+
+
+def train_network(docs: DataFrame, hidden: int, rate: float) -> Network:
+    """Train a copy on the documents of each task, in parallel, and average the copies."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = Network(hidden), 0
         squares = np.full_like(network.weights, 1e-6)
         for batch in in_slices(batches, 0):
-            codes, around, _ = windows(batch.column(0))
+            codes, around = windows(*lower_words(batch.column(0)))
             for begin in range(0, len(codes), _BATCH):
                 part = slice(begin, begin + _BATCH)
                 gradient = network.gradient(codes[part], around[:, part])
@@ -127,28 +165,55 @@ def train(docs: DataFrame, hidden: int = 24, rate: float = 0.1) -> Network:
     return network
 
 
-def score(docs: DataFrame, network: Network) -> DataFrame:
+def _frequent(words: DataFrame, most: int) -> pa.Table:
+    """The words from some count on, as many as ``most`` allows."""
+    step = F.floor(8 * F.log2("n"))
+    steps = words.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+    fit = steps["step"][steps["count"].cumsum() <= most]
+    return words.where(step >= int(fit.min())).toArrow() if len(fit) else words.limit(0).toArrow()
+
+
+def score(docs: DataFrame, model: Model, keep_text: bool = True, shared_words: int = 1 << 18) -> DataFrame:
     """Add ``n_words``, ``log_likelihood`` and ``mean_log_likelihood`` to documents.
 
     The last is per word, and NULL for a NULL or empty text, whose sum is 0. All
-    rows are kept, and input columns named like a result are replaced.
+    rows are kept, and input columns named like a result are replaced. A word that
+    the model has not seen counts as one seen once. At most ``shared_words`` words
+    are sent to all tasks, which does not change the scores. The rows are
+    checkpointed, without their text if ``keep_text`` is off.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network.weights)
-    hidden = network.hidden
-    results = [StructField("n_words", LongType()), StructField("log_likelihood", DoubleType()), StructField("mean_log_likelihood", DoubleType())]
-    kept = docs.select([F.col(f"`{name}`") for name in docs.columns if name.lower() not in {field.name for field in results}])
-    schema = StructType([*kept.schema.fields, *results])
-    at = kept.columns.index("text")
+    shared_dir(docs.sparkSession)
+    frequent = _frequent(model.words, shared_words)
+    known_words, known_logs = frequent.column("word").combine_chunks(), np.log(frequent.column("n").to_numpy().astype(float))
+    hidden = model.network.hidden
+    shared = docs.sparkSession.sparkContext.broadcast((model.network.weights, np.log(model.class_sizes + 1), known_words, known_logs))
+    columns = [F.col(f"`{name}`") for name in docs.columns if keep_text or name.lower() != "text"]
+    rows = docs.select(F.struct(*columns).alias("row"), "text")
+    schema = StructType([rows.schema["row"]]).add("n_words", LongType()).add("known", DoubleType()).add("others", ArrayType(StringType()))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Network(hidden)
-        model.use(shared.value)
-        for batch in in_slices(batches, at):
-            codes, around, counts = windows(batch.column(at))
+        weights, class_logs, frequent_words, frequent_logs = shared.value
+        network = Network(hidden)
+        network.use(weights)
+        for batch in in_slices(batches, 1):
+            words, at, counts = lower_words(batch.column(1))
+            codes, around = windows(words, at, counts)
             parts = [slice(begin, begin + 4 * _BATCH) for begin in range(0, len(codes), 4 * _BATCH)]
-            found = np.concatenate([np.zeros(0), *(model.log_likelihood(codes[part], around[:, part]) for part in parts)])
-            total = np.bincount(np.repeat(np.arange(len(counts)), counts), weights=found, minlength=len(counts))
-            mean = pa.array(total / np.maximum(counts, 1), mask=counts == 0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts), pa.array(total), mean], names=schema.names)
-
-    return kept.mapInArrow(rate, schema)
+            found = np.concatenate([np.zeros(0), *(network.log_likelihood(codes[part], around[:, part]) for part in parts)])
+            distinct = pa.array(words, pa.string())
+            place = pc.fill_null(pc.index_in(distinct, value_set=frequent_words), -1).to_numpy()
+            found += np.append(frequent_logs, 0.0)[place][at] - class_logs[codes]
+            text = np.repeat(np.arange(len(counts)), counts)
+            total = np.bincount(text, weights=found, minlength=len(counts))
+            other = place[at] < 0
+            ends = np.append(0, np.cumsum(np.bincount(text[other], minlength=len(counts))))
+            others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), distinct.take(pa.array(at[other])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), pa.array(total), others], names=schema.names)
+
+    scored = rows.mapInArrow(rate, schema).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    # The logarithm of one is zero, so words seen once or never need no partner.
+    counted = scored.select("id", F.explode("others").alias("word")).join(model.words.where("n > 1"), "word")
+    joined = scored.join(counted.groupBy("id").agg(F.sum(F.log("n")).alias("joined")), "id", "left")
+    total = F.col("known") + F.coalesce("joined", F.lit(0.0))
+    results = joined.select("row", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
+    return with_results(results, "row", ["n_words", "log_likelihood", "mean_log_likelihood"])

@@ -86,7 +86,7 @@ def pack_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document's words are given the words around them, by a network trained on all documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs)).drop("text")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs), keep_text=False)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -234,6 +234,16 @@ def test_language_model_prefers_texts_like_those_it_saw(spark):
     assert (empty["n_words"], empty["log_likelihood"], empty["mean_log_likelihood"]) == (0, 0, None)
 
 
+def test_language_model_tells_apart_words_of_one_class(spark):
+    """Made-up texts: 'the', 'reeren' and 'shst' share a class, and their counts tell them apart."""
+    model = pseudo_likelihood.train(frame(spark, ["the red house " * 30] * 20 + ["reeren red house"] * 5))
+    texts = [f"{word} red house" for word in ("the", "reeren", "shst")]
+    shared, joined = (by_id(pseudo_likelihood.score(frame(spark, texts), model, shared_words=most)) for most in (100, 0))
+    frequent, rare, unseen = (shared[i]["log_likelihood"] for i in range(3))
+    assert frequent - rare == pytest.approx(np.log(600 / 5)) and rare - unseen == pytest.approx(np.log(5))
+    assert [joined[i]["log_likelihood"] for i in range(3)] == pytest.approx([frequent, rare, unseen])
+
+
 def test_network_gradient():
     """Against finite differences."""
     network = pseudo_likelihood.Network(hidden=3)
