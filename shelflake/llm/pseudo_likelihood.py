@@ -43,7 +43,7 @@ _HALVES = np.repeat(np.eye(2, dtype=np.float32), _HALF, axis=0)
 class Network:
     """Sums an embedding for each neighbour, applies tanh, and predicts both halves of the word's code."""
 
-    def __init__(self, hidden: int = 24, seed: int = 1) -> None:
+    def __init__(self, hidden: int = 48, seed: int = 1) -> None:
         self.hidden = hidden
         self.shapes = [(len(_SIDES), _CODES + 1, hidden), (hidden,), (hidden, 2 * _HALF), (2 * _HALF,)]
         draw = np.random.default_rng(seed)
@@ -127,7 +127,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, hidden: int = 24, rate: float = 0.1) -> Model:
+def train(docs: DataFrame, hidden: int = 48, rate: float = 0.1) -> Model:
     """The network after one pass over all words of all documents, and the counts of these words."""
     shared_dir(docs.sparkSession)
     words = count_words(docs).checkpoint()

@@ -244,6 +244,11 @@ def test_language_model_tells_apart_words_of_one_class(spark):
     assert [joined[i]["log_likelihood"] for i in range(3)] == pytest.approx([frequent, rare, unseen])
 
 
+def test_language_model_holds_more_of_a_larger_corpus(spark):
+    sizes = [pseudo_likelihood.train(frame(spark, [f"word{i} and word{i + 1}" for i in range(n)])).words.count() for n in (10, 100)]
+    assert sizes == [12, 102]
+
+
 def test_network_gradient():
     """Against finite differences."""
     network = pseudo_likelihood.Network(hidden=3)
