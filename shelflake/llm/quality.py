@@ -159,7 +159,9 @@ def judge(
     A document is kept if it passes the base rules and is not strange. From
     ``min_words`` words on, it is strange if both its character classes and its
     common words are further than the limits from its language. Sound texts can
-    be off in one of the two, such as those with many figures or names.
+    be off in one of the two, such as those with many figures or names. Where even
+    a text without any listed word is near its language, as in languages that use
+    none of them, the character classes decide alone.
     """
     usual = references.withColumnRenamed("lang", "of")
     compared = measured.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left")
@@ -169,7 +171,9 @@ def judge(
             "common_distance": jensen_shannon(F.col("common"), F.col("usual_common")),
         }
     )
-    far = (F.col("characters_distance") > max_characters) & (F.col("common_distance") > max_common)
+    unlisted = F.array(*[F.lit(0.0)] * len(COMMON_WORDS), F.lit(1.0))
+    untold = jensen_shannon(unlisted, F.col("usual_common")) <= max_common
+    far = (F.col("characters_distance") > max_characters) & (untold | (F.col("common_distance") > max_common))
     strange = F.coalesce(far, F.lit(False)) & (F.col("n_words") >= min_words)
     return distances.withColumn("kept", ~F.col("base_failed") & ~strange)
 

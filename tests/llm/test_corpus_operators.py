@@ -266,6 +266,16 @@ def test_network_gradient():
         assert (losses[0] - losses[1]) / 0.04 == pytest.approx(gradient[place], rel=0.05, abs=1e-3)
 
 
+def test_quality_judges_languages_without_listed_words(spark):
+    """Made-up Cyrillic words; a text half of figures and symbols is strange among them."""
+    draw = random.Random(5)
+    vocabulary_ = ["".join(draw.choices("абвгдежзиклмнопрст", k=6)) for _ in range(500)]
+    texts = [" ".join(draw.choices(vocabulary_, k=200)) for _ in range(40)]
+    strange = " ".join(w if i % 2 else f"#{i}$%{i}" for i, w in enumerate(texts[0].split()))
+    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate([*texts, strange])], "doc_id long, text string, lang string")
+    assert [i for i, row in by_id(quality.score_quality(docs)).items() if not row["kept"]] == [40]
+
+
 def test_no_documents(spark, docs):
     none, ranks = docs.limit(0), vocabulary("byte_bpe_50k.tiktoken")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
