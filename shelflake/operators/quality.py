@@ -147,24 +147,18 @@ def late_files(bronze: DataFrame, listing: DataFrame, silver_mark: DataFrame) ->
     )
 
 
-def category_coverage(landed: DataFrame, targets: DataFrame, active_categories: list[str]) -> DataFrame:
+def category_coverage(landed: DataFrame, targets: DataFrame) -> DataFrame:
     """Per run file and category: distinct rows and whether coverage is as configured.
 
-    ``active_categories`` is the small, fixed list of active targets; each
-    run file is expanded with it (a generator, not a join), so the output is
-    one row per file and category as required.
+    Every run file is paired with every active target, as the result has a row
+    for each, whether or not the file has rows of it.
     """
-    if len(active_categories) > 100_000:
-        raise ValueError("too many active targets to expand per file")
     per_cat = (
         distinct_landed(landed.select("source_file", *schemas.RAW_FIELDS))
         .groupBy("source_file", F.col("Category").alias("category"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    files = per_cat.select("source_file").distinct()
-    expected = files.select(
-        "source_file", F.explode(F.array(*[F.lit(c) for c in active_categories]).cast("array<string>")).alias("category")
-    )
+    expected = landed.select("source_file").distinct().crossJoin(targets.where("active").select("category"))
     pairs = per_cat.join(expected, ["source_file", "category"], "full")
     conf = checked_broadcast(targets.select("category", "active"))
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")

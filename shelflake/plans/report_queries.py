@@ -66,10 +66,7 @@ def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    targets = read_input(spark, folder, "scrape_targets")
-    # The target configuration is a small fixed table (one row per category).
-    active = [r["category"] for r in targets.where(F.col("active")).select("category").collect()]
-    return Q.category_coverage(landed(spark, folder), targets, active)
+    return Q.category_coverage(landed(spark, folder), read_input(spark, folder, "scrape_targets"))
 
 
 # --- dashboard analytics ---------------------------------------------------------

@@ -12,6 +12,7 @@ from shelflake.functions import cards
 from shelflake.functions import parsing as P
 from shelflake.operators.models import discount_anomalies
 from shelflake.operators.pages import search_page_grid
+from shelflake.operators.quality import category_coverage
 from shelflake.operators.sampling import stratified_sample
 from shelflake.plans import refresh, report_queries
 from shelflake.session import new_run_dir
@@ -99,3 +100,13 @@ def test_a_list_price_of_zero_is_an_anomaly(spark):
     rows = [("a", f"p{i}", dt.date(2025, 1, 1), 5.0, mrp) for i, mrp in enumerate((0.0, 10.0, 10.0))]
     mart = spark.createDataFrame(rows, "Product_Category string, Product_Name string, Scrape_Date date, Current_Price double, MRP double")
     assert {r["Product_Name"]: r["is_anomaly"] for r in discount_anomalies(mart).collect()} == {"p0": True, "p1": False, "p2": False}
+
+
+def test_coverage_with_many_active_targets(spark):
+    n = 100_001
+    fields = ", ".join(f"`{name}` string" for name in ["source_file", *schemas.RAW_FIELDS])
+    row = {"source_file": "run.csv", "Category": "target 5"}
+    landed = spark.createDataFrame([tuple(row.get(name) for name in ["source_file", *schemas.RAW_FIELDS])], fields)
+    targets = spark.range(n).selectExpr("concat('target ', id) AS category", "true AS active")
+    found = category_coverage(landed, targets).groupBy("status").count().collect()
+    assert {r["status"]: r["count"] for r in found} == {"ok": 1, "missing": n - 1}
