@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, packing, pseudo_likelihood, quality, token_counts, toxicity
+from shelflake.llm import backtracking_bpe, bpe, exact_dedup, importance, line_dedup, mixing, near_dedup, packing, phrases
+from shelflake.llm import pseudo_likelihood, quality, token_counts, toxicity
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +93,23 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near duplicates of each document, by two-word shingles at 80 percent."""
     return near_dedup.mark_near_duplicates(read_table(spark, folder, "documents"), width=2, percent=80)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words go together most closely."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents").select("lang", "text"))
+
+
+def encode_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text, with the lower-case vocabulary that marks word ends."""
+    definition = vocabulary("word_bpe_49k.json")
+    encoded = backtracking_bpe.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), definition).drop("text")
+    decoded = backtracking_bpe.decode_documents(encoded, definition)
+    ids = F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256)
+    return decoded.select("doc_id", "n_tokens", ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Five in a hundred documents, ranked, drawn to resemble the benchmark's texts; all others without a rank."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return importance.resample(docs, read_table(spark, folder, "benchmark"), percent=5, least_words=20, seed=42)
