@@ -5,13 +5,15 @@ All such runs form a tree, with a count at each node. The tree is cut by the
 beginnings of the runs into parts that fit in memory: a beginning with too many
 runs is told apart further by its next word. Each part is built by itself in one
 task, where the counts of its nodes are read from sums over its leaves; the few
-nodes above all parts are counted while the tree is cut.
+nodes above all parts are counted while the tree is cut. Runs end before a word
+that is too rare to be in any phrase.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ from shelflake.session import shared_dir
 # Phrases by language whose runs are too many for one part.
 Crowded = dict[str | None, set[str]]
 
+# Bits in the table of common words.
+_SLOTS = 1 << 24
+
 _SPACES, _BREAKS = b" \t", b".,;:!?\n\x0b\f\r"
 
 
@@ -49,64 +54,89 @@ def _depths(columns: list[np.ndarray], langs: list[str | None], words: pa.Array,
     return depths
 
 
-def _runs(docs: DataFrame, length: int, crowded: list[Crowded], above: bool) -> DataFrame:
-    """``(lang, w1, w2, ..., depth, n)``: the runs of up to ``length`` words at every word, equal ones of a batch summed.
+def _runs(docs: DataFrame, length: int, crowded: list[Crowded], common: np.ndarray | None = None) -> DataFrame:
+    """``(lang, phrase, depth, n)``: runs of words with the depth of their parts, equal ones of a batch summed.
 
-    With ``above``, only full runs in which all words but the last form a crowded phrase.
+    With the table of ``common`` words, these are all runs of two up to ``length``
+    words, each as long as its words are common. Without it, they are the runs of
+    exactly ``length`` words in which all but the last form a crowded phrase.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(crowded)
-    names = ["lang", *(f"w{k}" for k in range(1, length + 1)), "depth", "n"]
+    shared = docs.sparkSession.sparkContext.broadcast((crowded, common))
+    names = ["lang", "phrase", "depth", "n"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 1, 4 << 20):
+        crowded, common = shared.value
+        for batch in in_slices(batches, 1):
             words, text, piece = words_between(pc.ascii_lower(batch.column(1)), _SPACES, _BREAKS)
             found, langs = words.dictionary_encode(), batch.column(0).dictionary_encode()
             at = found.indices.to_numpy(zero_copy_only=False).astype(np.int64)
             columns = [langs.indices.to_numpy(zero_copy_only=False)[text].astype(np.int64), at]
+            usual = np.ones(len(at), dtype=bool)
+            if common is not None:
+                slots = np.fromiter(map(crc32, found.dictionary.cast(pa.large_binary()).to_pylist()), dtype=np.int64, count=len(found.dictionary)) % _SLOTS
+                usual = (common[slots // 64] >> (slots % 64) & 1).astype(bool)[at]
+            going = usual
             for more in range(1, length):
-                same = np.append(piece[more:], np.full(more, -1))[: len(at)] == piece
-                columns.append(np.where(same, np.roll(at, -more), -1))
-            depths = _depths(columns, langs.dictionary.to_pylist(), found.dictionary, shared.value)
-            if above:
-                kept = (depths == length) & (columns[-1] >= 0)
-                columns, depths = [column[kept] for column in columns], depths[kept]
+                going = going & np.append(usual[more:] & (piece[more:] == piece[: len(at) - more]), np.zeros(min(more, len(at)), dtype=bool))
+                columns.append(np.where(going, np.roll(at, -more), -1))
+            kept = columns[2 if common is not None else -1] >= 0
+            columns = [column[kept] for column in columns]
+            depths = _depths(columns, langs.dictionary.to_pylist(), found.dictionary, crowded)
+            if common is None:
+                columns, depths = [column[depths == length] for column in columns], depths[depths == length]
             _, first, counts = np.unique(_places(columns), return_index=True, return_counts=True)
             spelled = [found.dictionary.take(pa.array(column[first], mask=column[first] < 0)).cast(pa.string()) for column in columns[1:]]
-            columns = [langs.dictionary.take(pa.array(columns[0][first])), *spelled, pa.array(depths[first]), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            phrases = pc.binary_join_element_wise(*spelled, " ", null_handling="skip")
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(columns[0][first])), phrases, pa.array(depths[first]), pa.array(counts)], names=names)
+
+    return docs.mapInArrow(find, "lang string, phrase string, depth long, n long")
+
 
-    types = {"depth": "long", "n": "long"}
-    return docs.mapInArrow(find, ", ".join(f"{name} {types.get(name, 'string')}" for name in names))
+def _common_words(counted: DataFrame, least: int) -> np.ndarray:
+    """A table of fixed size with a bit set for every word found ``least`` times or more in some language.
+
+    Rare words may share a bit with them; such words are only counted in vain.
+    """
+    slot = (F.crc32("phrase") % _SLOTS).alias("slot")
+    bits = counted.where(F.col("n") >= least).select(slot).select((F.col("slot") / 64).cast("int").alias("place"), F.expr("shiftleft(1L, cast(slot % 64 as int))").alias("bit"))
+    table = np.zeros(_SLOTS // 64, dtype=np.int64)
+    for row in bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toLocalIterator():
+        table[row["place"]] = row["bits"]
+    return table
 
 
 def _read_tree(runs: DataFrame, length: int, least: int) -> DataFrame:
-    """``(lang, phrase, n)`` for the nodes found ``least`` times or more, from the runs of whole parts.
+    """``(lang, phrase, n)`` for the nodes of two words or more found ``least`` times, from the runs of whole parts.
 
-    A row's ``depth`` tells how many words its part has in common; nodes above that are left out.
+    The words that all runs of a part have in common are ``depth``; nodes above that are left out.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = pa.Table.from_batches(batches).combine_chunks() if (batches := list(batches)) else None
         if part is None or not len(part):
             return
-        encoded = [part.column(k).combine_chunks().dictionary_encode() for k in range(length + 1)]
-        codes = [column.indices.fill_null(-1).to_numpy(zero_copy_only=False) for column in encoded]
+        langs, phrases = (part.column(name).combine_chunks() for name in ("lang", "phrase"))
+        split = pc.split_pattern(phrases, " ")
+        begins = split.offsets.to_numpy()[:-1]
+        sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        words = split.flatten().dictionary_encode()
+        at = np.append(words.indices.to_numpy(), np.full(length, -1))
+        codes = [langs.dictionary_encode().indices.to_numpy(), *(np.where(sizes > k, at[begins + k], -1) for k in range(length))]
         order = np.lexsort(codes[::-1])
         leaves = np.append(0, np.cumsum(part.column("n").to_numpy()[order]))
         depth = part.column("depth").to_numpy()[order]
-        begins = np.zeros(len(order), dtype=bool)
-        begins[0] = True
+        differs = np.zeros(len(order), dtype=bool)
+        differs[0] = True
         for level, code in enumerate(codes):
             code = code[order]
-            begins[1:] |= code[1:] != code[:-1]
-            nodes = np.flatnonzero(begins)
+            differs[1:] |= code[1:] != code[:-1]
+            nodes = np.flatnonzero(differs)
             totals = np.diff(leaves[np.append(nodes, len(order))])
             kept = (totals >= least) & (code[nodes] >= 0) & (depth[nodes] <= level)
-            if level and kept.any():
-                rows = pa.array(order[nodes[kept]])
-                spelled = [encoded[k].take(rows).cast(pa.string()) for k in range(level + 1)]
-                phrases = pc.binary_join_element_wise(*spelled[1:], " ")
-                yield pa.RecordBatch.from_arrays([spelled[0], phrases, pa.array(totals[kept])], names=["lang", "phrase", "n"])
+            if level > 1 and kept.any():
+                rows = order[nodes[kept]]
+                spelled = [words.dictionary.take(pa.array(codes[k][rows])) for k in range(1, level + 1)]
+                yield pa.RecordBatch.from_arrays([langs.take(pa.array(rows)), pc.binary_join_element_wise(*spelled, " "), pa.array(totals[kept])], names=["lang", "phrase", "n"])
 
     return runs.mapInArrow(read, "lang string, phrase string, n long")
 
@@ -121,20 +151,22 @@ def count_phrases(docs: DataFrame, length: int, least: int, budget: int) -> tupl
     crowded: list[Crowded] = []
     tops = []
     for depth in range(1, length):
-        runs = _runs(docs, depth, crowded, above=True)
-        phrase = F.concat_ws(" ", *(f"w{k}" for k in range(1, depth + 1))).alias("phrase")
-        counted = runs.groupBy("lang", phrase).agg(F.sum("n").alias("n")).checkpoint()
+        counted = _runs(docs, depth, crowded).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).checkpoint()
         if depth == 1:
-            totals = counted.groupBy("lang").agg(F.sum("n").alias("total")).checkpoint()
-        tops.append(counted.where(F.col("n") > budget // 4))
+            singles = counted
+        many = counted.where(F.col("n") > budget // 4)
+        tops.append(many)
         crowded.append({})
-        for row in tops[-1].collect():
+        for row in many.collect():
             crowded[-1].setdefault(row["lang"], set()).add(row["phrase"])
+    totals = singles.groupBy("lang").agg(F.sum("n").alias("total")).checkpoint()
     parts = 1 + (totals.agg(F.sum("total")).first()[0] or 0) // budget
-    beginning = [F.when(F.col("depth") >= k, F.col(f"w{k}")) for k in range(1, length + 1)]
-    dealt = _runs(docs, length, crowded, above=False).repartition(parts, "lang", *beginning)
-    nodes = _read_tree(dealt, length, least)
-    return reduce(DataFrame.union, [top.where(F.col("n") >= least) for top in tops], nodes).checkpoint(), totals
+    beginning = F.when(F.col("depth") == 1, F.substring_index("phrase", " ", 1))
+    for depth in range(2, length + 1):
+        beginning = beginning.when(F.col("depth") == depth, F.substring_index("phrase", " ", depth))
+    dealt = _runs(docs, length, crowded, _common_words(singles, least)).repartition(parts, "lang", beginning)
+    known = reduce(DataFrame.union, [singles, *tops[1:]]).where(F.col("n") >= least)
+    return known.union(_read_tree(dealt, length, least)).checkpoint(), totals
 
 
 def _score(candidates: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
