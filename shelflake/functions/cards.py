@@ -1,111 +1,45 @@
-"""Per-page helper: split a stored result page into product cards and read
+"""Per-page helper: find the product cards of a stored result page and read
 each card's fields and rating histogram.
 
-Runs inside executor tasks on one page at a time, using only the standard
-library ``html.parser`` (tolerant of unclosed tags and of scripts holding
-markup). Selectors support tag names, ``.class``, ``#id``, ``[attr=value]``
-and the descendant and child combinators, which is all the cards need.
+Runs inside executor tasks on one page at a time. The standard library's
+``html.parser`` names the tags; a stack of open elements decides, in one pass
+over the page, what belongs to which card and where each card ends.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
-# Card container and the selectors of the seven listing fields.
-CARD_ATTR = ("data-cy", "asin-faceout-container")
-FIELD_SELECTORS = {
-    "Title": ('[data-cy=title-recipe] h2 span', None),
-    "Number_of_Reviews": ("[data-cy=reviews-block] a > span.s-underline-text", None),
-    "Rating": ("a.a-popover-trigger.a-declarative", "aria-label"),
-    "Bought_Last_Month": ("[data-cy=reviews-block] span.a-color-secondary", None),
-    "Price_After_Discount": (".a-price-whole", None),
-    "MRP": (".a-text-price", None),
-    "Image_URL": ("div.s-image-fixed-height img", "src"),
-}
-MISSING = "null"
-
-
-class _Tokens(HTMLParser):
-    """Flat list of start and end tags with their character offsets."""
-
-    def __init__(self, text: str):
-        super().__init__(convert_charrefs=True)
-        self._lines = [0]
-        for m in re.finditer("\n", text):
-            self._lines.append(m.end())
-        self.tokens: list[tuple[str, str, dict, int, int]] = []
-
-    def _offset(self) -> int:
-        line, col = self.getpos()
-        return self._lines[line - 1] + col
-
-    def handle_starttag(self, tag, attrs):
-        start = self._offset()
-        raw = self.get_starttag_text() or ""
-        self.tokens.append(("start", tag, dict(attrs), start, start + len(raw)))
-
-    def handle_startendtag(self, tag, attrs):
-        start = self._offset()
-        raw = self.get_starttag_text() or ""
-        self.tokens.append(("void", tag, dict(attrs), start, start + len(raw)))
-
-    def handle_endtag(self, tag):
-        start = self._offset()
-        self.tokens.append(("end", tag, {}, start, start))
-
+# Elements that the end tag of an inline element does not reach beyond.
+BLOCK_TAGS = {"body", "div", "footer", "header", "html", "li", "main", "nav", "ol", "section", "table", "td", "tr", "ul"}
 
-def _is_card(tok) -> bool:
-    return tok[0] in ("start", "void") and tok[2].get(CARD_ATTR[0]) == CARD_ATTR[1]
-
-
-def split_cards(html: str) -> list[str]:
-    """Markup of each card in document order.
-
-    A card runs to its matching close tag; a card never closed runs to the
-    next card, or to the close of its list, or to the end of the page.
-    """
-    parser = _Tokens(html)
-    parser.feed(html)
-    parser.close()
-    toks = parser.tokens
-    cards = []
-    for i, tok in enumerate(toks):
-        if not _is_card(tok) or tok[0] == "void":
-            continue
-        tag, depth, end = tok[1], 1, len(html)
-        for nxt in toks[i + 1 :]:
-            if _is_card(nxt):
-                end = nxt[3]
-                break
-            if nxt[1] != tag:
-                continue
-            depth += 1 if nxt[0] == "start" else (-1 if nxt[0] == "end" else 0)
-            if depth == 0:
-                close = html.find(">", nxt[3])
-                end = len(html) if close < 0 else close + 1
-                break
-        cards.append(html[tok[3] : end])
-    return cards
+FIELDS = ["Title", "Number_of_Reviews", "Rating", "Bought_Last_Month", "Price_After_Discount", "MRP", "Image_URL"]
+MISSING = "null"
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    """An element with its place in the page; ``seen`` is false if it or an element around it in its card is hidden."""
+
+    __slots__ = ("tag", "attrs", "children", "parent", "start", "end", "classes", "seen")
 
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
+    def __init__(self, tag: str, attrs: dict[str, str], parent: Node | None, start: int):
         self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
+        self.start, self.end = start, -1
+        self.classes = set(attrs.get("class", "").split())
+        self.seen = not self.hidden() and (parent is None or parent.seen or self.is_card())
 
-    @property
-    def classes(self) -> set[str]:
-        return set((self.attrs.get("class") or "").split())
+    def is_card(self) -> bool:
+        return self.attrs.get("data-cy") == "asin-faceout-container"
 
     def hidden(self) -> bool:
-        style = re.sub(r"\s+", "", (self.attrs.get("style") or "").lower())
+        style = re.sub(r"\s+", "", self.attrs.get("style", "").lower())
         return "display:none" in style or "a-offscreen" in self.classes
 
-    def elements(self):
+    def elements(self) -> Iterator[Node]:
         """Descendant elements in document order."""
         waiting = self.children[::-1]
         while waiting:  # a loop, since unclosed elements nest without limit
@@ -125,126 +59,116 @@ class Node:
                 waiting += node.children[::-1]
         return "".join(parts)
 
+    def above(self, tag: str = "", part: str = "") -> Node | None:
+        """The nearest element around this one, up to its card, with the tag or the ``data-cy`` name."""
+        node = self
+        while not node.is_card() and (node := node.parent) is not None:
+            if node.tag == tag or (part and node.attrs.get("data-cy") == part):
+                return node
+        return None
 
-class _Tree(HTMLParser):
-    """A forgiving element tree: unmatched end tags are ignored and open
-    elements are closed by the end tag of an ancestor."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None)
-        self.cur = self.root
-
-    def handle_starttag(self, tag, attrs):
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.cur)
-        self.cur.children.append(node)
-        if tag not in VOID_TAGS:
-            self.cur = node
-
-    def handle_startendtag(self, tag, attrs):
-        self.cur.children.append(Node(tag, {k: (v or "") for k, v in attrs}, self.cur))
-
-    def handle_endtag(self, tag):
-        node = self.cur
-        while node is not self.root and node.tag != tag:
-            node = node.parent
-        if node is not self.root:
-            self.cur = node.parent
-
-    def handle_data(self, data):
-        self.cur.children.append(data)
-
-
-def parse_tree(markup: str) -> Node:
-    tree = _Tree()
-    tree.feed(markup)
-    tree.close()
-    return tree.root
 
+class _Page(HTMLParser):
+    """Collects the cards of a page while it keeps the elements that are open.
 
-_COMPOUND = re.compile(r"([a-zA-Z][\w-]*)|\.([\w-]+)|#([\w-]+)|\[([\w-]+)=\"?([^\]\"]*)\"?\]")
+    An end tag closes the nearest open element of its name and all within it; one
+    without such an element is ignored. A card that is never closed ends where the
+    next one begins, where an element around it closes, or with the page.
+    """
 
+    def __init__(self, html: str):
+        super().__init__(convert_charrefs=True)
+        self._lines = [0, *(found.end() for found in re.finditer("\n", html))]
+        self._size = len(html)
+        self.cards: list[Node] = []
+        self._open: list[Node] = []
+        self.feed(html)
+        self.close()
+        self._close_to(0, self._size)
+
+    def _at(self) -> int:
+        line, column = self.getpos()
+        return self._lines[line - 1] + column
+
+    def _close_to(self, depth: int, end: int) -> None:
+        for node in self._open[depth:]:
+            node.end = end
+        del self._open[depth:]
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; the library fails on unknown ones."""
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        start = self._at()
+        node = Node(tag, {name: value or "" for name, value in attrs}, self._open[-1] if self._open else None, start)
+        if node.is_card():
+            before = next((depth for depth, other in enumerate(self._open) if other.is_card()), None)
+            if before is not None:
+                self._close_to(before, start)
+                node.parent = self._open[-1] if self._open else None
+            self.cards.append(node)
+        if node.parent is not None:
+            node.parent.children.append(node)
+        if tag in VOID_TAGS:
+            node.end = start + len(self.get_starttag_text() or "")
+        else:
+            self._open.append(node)
 
-def _compile(selector: str) -> list[tuple[str, list]]:
-    """Selector → list of (combinator, conditions), left to right."""
-    steps, combinator = [], " "
-    for part in selector.replace(">", " > ").split():
-        if part == ">":
-            combinator = ">"
-            continue
-        conds = []
-        for tag, cls, ident, attr, value in _COMPOUND.findall(part):
-            if tag:
-                conds.append(("tag", tag.lower()))
-            elif cls:
-                conds.append(("class", cls))
-            elif ident:
-                conds.append(("attr", ("id", ident)))
-            else:
-                conds.append(("attr", (attr, value)))
-        steps.append((combinator, conds))
-        combinator = " "
-    return steps
-
-
-def _matches_compound(node: Node, conds) -> bool:
-    for kind, value in conds:
-        if kind == "tag" and node.tag != value:
-            return False
-        if kind == "class" and value not in node.classes:
-            return False
-        if kind == "attr" and node.attrs.get(value[0]) != value[1]:
-            return False
-    return True
-
-
-def _matches(node: Node, steps, scope: Node) -> bool:
-    if not _matches_compound(node, steps[-1][1]):
-        return False
-    combinator = steps[-1][0]
-    rest = steps[:-1]
-    if not rest:
-        return True
-    parent = node.parent
-    if combinator == ">":
-        return parent is not None and parent is not scope.parent and _matches(parent, rest, scope)
-    while parent is not None and parent is not scope.parent:
-        if _matches(parent, rest, scope):
-            return True
-        parent = parent.parent
-    return False
-
-
-def _visible(node: Node, scope: Node) -> bool:
-    while node is not None and node is not scope.parent:
-        if node.hidden():
-            return False
-        node = node.parent
-    return True
-
-
-def select_first(scope: Node, selector: str) -> Node | None:
-    """First visible element inside ``scope`` matching ``selector``."""
-    steps = _compile(selector)
-    for node in scope.elements():
-        if _matches(node, steps, scope) and _visible(node, scope):
-            return node
-    return None
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_TAGS:
+            self._close_to(len(self._open) - 1, self._at() + len(self.get_starttag_text() or ""))
+
+    def handle_endtag(self, tag: str) -> None:
+        start = self._at()
+        for depth in range(len(self._open) - 1, -1, -1):
+            if self._open[depth].tag == tag:
+                own, close = self._open[depth], self.rawdata.find(">", start)
+                self._close_to(depth, start)
+                own.end = self._size if close < 0 else close + 1
+                return
+            if tag not in BLOCK_TAGS and self._open[depth].tag in BLOCK_TAGS:
+                return
+
+    def handle_data(self, data: str) -> None:
+        if self._open:
+            self._open[-1].children.append(data)
+
+
+def _named(node: Node) -> Iterator[tuple[str, str | None]]:
+    """The fields that an element holds, with their raw texts."""
+    classes = node.classes
+    if node.tag == "span":
+        if (heading := node.above("h2")) and heading.above(part="title-recipe"):
+            yield "Title", node.text()
+        if "s-underline-text" in classes and node.parent.tag == "a" and node.parent.above(part="reviews-block"):
+            yield "Number_of_Reviews", node.text()
+        if "a-color-secondary" in classes and node.above(part="reviews-block"):
+            yield "Bought_Last_Month", node.text()
+    if node.tag == "a" and {"a-popover-trigger", "a-declarative"} <= classes:
+        yield "Rating", node.attrs.get("aria-label")
+    if "a-price-whole" in classes:
+        yield "Price_After_Discount", node.text()
+    if "a-text-price" in classes:
+        yield "MRP", node.text()
+    if node.tag == "img":
+        around = node
+        while around := around.above("div"):
+            if "s-image-fixed-height" in around.classes:
+                yield "Image_URL", node.attrs.get("src")
+                break
 
 
 def card_fields(card: Node) -> dict[str, str]:
-    """The seven listing fields as raw text; ``null`` where an element is missing."""
-    out = {}
-    for name, (selector, attr) in FIELD_SELECTORS.items():
-        node = select_first(card, selector)
-        if node is None:
-            out[name] = MISSING
-        elif attr:
-            value = node.attrs.get(attr)
-            out[name] = MISSING if value is None else value
-        else:
-            out[name] = node.text()
-    return out
+    """The seven listing fields as raw text, each from the first visible element that holds it; ``null`` where there is none."""
+    found: dict[str, str | None] = {}
+    for node in card.elements():
+        if node.seen:
+            for name, text in _named(node):
+                found.setdefault(name, text)
+    return {name: MISSING if found.get(name) is None else found[name] for name in FIELDS}
 
 
 def star_histogram(card: Node) -> list[str]:
@@ -285,13 +209,11 @@ def render_histogram(shares: list[str]) -> str:
 
 
 def extract_page(html: str) -> list[dict]:
-    """All cards of one page with position, markup, fields and histogram."""
+    """All cards of one page in document order, with position, markup, fields and histogram."""
     out = []
-    for position, markup in enumerate(split_cards(html or ""), start=1):
-        tree = parse_tree(markup)
-        card = next(tree.elements(), tree)
+    for position, card in enumerate(_Page(html or "").cards, start=1):
         shares = star_histogram(card)
-        row = {"position": position, "card_html": markup, **card_fields(card)}
+        row = {"position": position, "card_html": html[card.start : card.end], **card_fields(card)}
         row.update({f"s{k}": v for k, v in zip(range(5, 0, -1), shares)})
         row["histogram"] = render_histogram(shares)
         out.append(row)

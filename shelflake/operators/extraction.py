@@ -3,9 +3,8 @@
 Pages are parsed where they are stored: ``mapInPandas`` hands each task a
 batch of pages and the per-page helper returns one row per card, so pages
 never leave their partition and no page passes through the driver. One pass
-yields the card markup, the seven fields and the histogram; the public
-functions select what they need and Catalyst prunes the rest before the
-Python step reads it. Arrow batches handed to the Python step are capped by
+finds the card markup, the seven fields and the histogram, and returns only
+the columns asked for. Arrow batches handed to the Python step are capped by
 ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so a task
 never holds more than a bounded slice of pages at once.
 """
@@ -30,7 +29,7 @@ from shelflake.operators.sequence import sequence_number
 # need not have the package installed or on their path.
 cloudpickle.register_pickle_by_value(shelflake)
 
-FIELDS = list(C.FIELD_SELECTORS)
+FIELDS = C.FIELDS
 STARS = [f"s{k}" for k in range(5, 0, -1)]
 CARD_SCHEMA = StructType(
     [StructField("page_id", LongType()), StructField("position", IntegerType()), StructField("card_html", StringType())]
@@ -38,16 +37,6 @@ CARD_SCHEMA = StructType(
 )
 
 
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in CARD_SCHEMA.fields]
-    for batch in batches:
-        rows = []
-        for page_id, html in zip(batch["page_id"], batch["html"]):
-            for card in C.extract_page(html):
-                rows.append({"page_id": int(page_id), **card})
-        yield pd.DataFrame(rows, columns=columns).astype({"page_id": "int64", "position": "int32"})
-
-
 def _spread(pages: DataFrame) -> DataFrame:
     """Spread a small input over all cores before the Python step.
 
@@ -61,26 +50,34 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def extract_all(pages: DataFrame) -> DataFrame:
-    """One row per card of every page: markup, fields and star shares."""
-    return _spread(pages.select(F.col("page_id").cast("bigint"), "html")).mapInPandas(_extract, CARD_SCHEMA)
+def extract_all(pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per card of every page: page_id, position, and the given columns (markup, fields and star shares by default)."""
+    wanted = ["page_id", "position", *columns] if columns else CARD_SCHEMA.names
+    schema = StructType([CARD_SCHEMA[name] for name in wanted])
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [{"page_id": page_id, **card} for page_id, html in zip(batch["page_id"], batch["html"]) for card in C.extract_page(html)]
+            yield pd.DataFrame(rows, columns=wanted).astype({"page_id": "int64", "position": "int32"})
+
+    return _spread(pages.select(F.col("page_id").cast("bigint"), "html")).mapInPandas(extract, schema)
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
-    return extract_all(pages).select("page_id", "position", "card_html")
+    return extract_all(pages, ["card_html"])
 
 
 def extract_card_fields(pages: DataFrame) -> DataFrame:
-    return extract_all(pages).select("page_id", "position", *FIELDS)
+    return extract_all(pages, FIELDS)
 
 
 def extract_star_histogram(pages: DataFrame) -> DataFrame:
-    return extract_all(pages).select("page_id", "position", *STARS, "histogram")
+    return extract_all(pages, [*STARS, "histogram"])
 
 
 def extraction_quality(pages: DataFrame) -> DataFrame:
     """Per page: cards and cards missing a title, a price or a histogram."""
-    cards = extract_all(pages).groupBy("page_id").agg(
+    cards = extract_all(pages, ["Title", "Price_After_Discount", *STARS]).groupBy("page_id").agg(
         F.count(F.lit(1)).alias("cards"),
         F.count_if(F.col("Title") == C.MISSING).alias("no_title"),
         F.count_if(F.col("Price_After_Discount") == C.MISSING).alias("no_price"),
@@ -134,6 +131,6 @@ def pages_to_batches(pages: DataFrame) -> DataFrame:
         F.to_date(P.utc_wall_clock("captured_at")).alias("run"),
     )
     runs = meta.groupBy("run").agg(F.max("captured_at").alias("run_time"))
-    cards = extract_all(pages).join(meta, "page_id").join(runs, "run")
+    cards = extract_all(pages, [*FIELDS, "histogram"]).join(meta, "page_id").join(runs, "run")
     numbered = number_listings(cards, ["run", "category"], ["page_no", "captured_at", "page_id", "position"])
     return stamp_batch(numbered)

@@ -89,6 +89,26 @@ def test_special_pages():
     assert unclosed[0]["card_html"].count("asin-faceout-container") == 1
 
 
+def test_broken_markup_never_fails():
+    card = render_card(LISTINGS[0])
+    for broken in ("<![foo", "<![foo[ x", "<![if IE]>", "<![CDATA[ x ]]>", "<!", "<!-", "</", "</ >", "<?x", "<a href='", "&#xZ;", "<!DOCTYPE [<!x>"):
+        for text in (broken + page([card]), page([card, broken]), page([card]) + broken, page([broken + card])):
+            C.extract_page(text)
+        assert [c["Title"] for c in C.extract_page(page([card]) + broken)] == [LISTINGS[0]["Title"]]
+    assert C.extract_page(page(["<![foo>", card]))[0]["card_html"] == card
+
+
+def test_unclosed_cards_end_with_their_list():
+    item = '<li data-cy="asin-faceout-container"><div data-cy="title-recipe"><h2><span>{}</span></h2></div>'
+    first, last = item.format("one"), item.format("two")
+    found = C.extract_page(f"<ul>{first}{last}</ul><footer><span class='a-price-whole'>9</span></footer>")
+    assert [card["card_html"] for card in found] == [first, last]
+    assert [card["Price_After_Discount"] for card in found] == ["null", "null"]
+    # A stray end tag of an inline element does not close the card.
+    found = C.extract_page(f"<b><ul>{first}</b><span class='a-price-whole'>9</span></li></ul></b>")
+    assert found[0]["Price_After_Discount"] == "9" and found[0]["card_html"].endswith("</li>")
+
+
 def test_pages_to_batches_numbers_per_run_and_category(spark):
     import datetime as dt
 
