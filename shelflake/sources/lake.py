@@ -41,6 +41,15 @@ class Lake:
     def text_mart(self) -> str:
         return self._at("gold", "product_texts")
 
+    @property
+    def price_periods(self) -> str:
+        return self._at("gold", "price_periods")
+
+    @property
+    def column_summaries(self) -> str:
+        """One mergeable summary of every silver column per scrape date."""
+        return self._at("silver", "column_summaries")
+
     @property
     def ledger(self) -> str:
         """Run files already loaded into bronze: (path, load_id)."""

@@ -165,6 +165,16 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     _record_schema(spark, df, path, partition_col)
 
 
+def clear_partitions(spark: SparkSession, path: str, partition_col: str, values: list) -> None:
+    """Leave the named partitions of a table without rows; for partitions that a rebuild found empty."""
+    schema = stored_schema(spark, path)
+    if schema is None:
+        return
+    rest = StructType([f for f in schema.fields if f.name != partition_col])
+    for value in values:
+        spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
     """Rebuild a whole partitioned table from ``df``."""
     by_date(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
