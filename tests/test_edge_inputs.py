@@ -70,8 +70,9 @@ def test_a_csv_with_other_columns_is_refused(spark):
 
 
 def test_unclosed_markup_is_read():
-    tree = cards.parse_tree("<p>" * 5000 + "end")
-    assert tree.text() == "end" and sum(1 for _ in tree.elements()) == 5000
+    card = '<div data-cy="asin-faceout-container">' + "<p>" * 5000 + '<span class="a-price-whole">99</span>'
+    found = cards.extract_page(card)
+    assert [(row["card_html"], row["Price_After_Discount"]) for row in found] == [(card, "99")]
 
 
 def test_text_rules(spark):

@@ -101,6 +101,29 @@ def test_flat_landing_folder_as_a_stream(spark):
     assert got == want
 
 
+def test_files_load_by_the_names_in_their_headers(spark):
+    """A made-up run with its columns reversed, and one without some of them, load as a batch and as a stream."""
+    from shelflake.streaming import landing as S
+
+    root = tempfile.mkdtemp(prefix="headers-")
+    landing = os.path.join(root, "da+ta %")
+    os.makedirs(landing)
+    run = made_up_run("2025-07-19 03:47:20", 6)
+    short = ["TIMESTAMP", "Extra", "Title", "Category", "Product_ID"]
+    for name, columns in {"a.csv": schemas.RAW_FIELDS, "b.csv": schemas.RAW_FIELDS[::-1], "c.csv": short}.items():
+        with open(os.path.join(landing, name), "w", newline="", encoding="utf-8") as file:
+            out = csv.writer(file, lineterminator="\n")
+            out.writerow(columns)
+            out.writerows([[dict(zip(schemas.RAW_FIELDS, row)).get(c, "x") for c in columns] for row in run])
+    open(os.path.join(landing, "empty.csv"), "w").close()
+    want = [[f"data/{name}", *row] for name in ("a.csv", "b.csv") for row in run]
+    want += [["data/c.csv", *(value if c in short else None for c, value in zip(schemas.RAW_FIELDS, row))] for row in run]
+    want = sorted(map(str, to_bronze(spark.createDataFrame(want, schemas.LANDED_SCHEMA)).collect()))
+    assert sorted(map(str, R.ingest_landing_folder(spark, Lake(os.path.join(root, "lake")), landing).collect())) == want
+    S.run_bronze_stream(spark, landing, f"{root}/bronze", f"{root}/counts", f"{root}/checkpoint")
+    assert sorted(map(str, S.read_stream_bronze(spark, f"{root}/bronze").collect())) == want
+
+
 def test_inferred_scan_reads_numbers_and_null_text(spark):
     from shelflake.sources.run_files import read_csv_inferred
 
