@@ -9,9 +9,9 @@ _GAP = r"[ \t\r\n]+"
 
 
 def _number(column: str) -> Column:
-    """The number as people write it, without an exponent."""
-    plain = F.col(column).cast("decimal(30,2)").cast("string")
-    return F.regexp_replace(plain, r"\.00$", "")
+    """The number as people write it, in full and without an exponent."""
+    plain = F.col(column).cast("decimal(38,12)").cast("string")
+    return F.regexp_replace(plain, r"\.?0+$", "")
 
 
 def product_texts(silver: DataFrame) -> DataFrame:

@@ -33,16 +33,16 @@ def approx_quartiles(df: DataFrame, group: str, column: str, accuracy: int = QUA
     )
 
 
-def stratified_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+def stratified_sample(df: DataFrame, fraction: float, seed: int, key: list[str] | None = None) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
     With one fraction for every stratum, an independent draw per row is a
     stratified sample: each category keeps about ``fraction`` of its rows.
-    The draw is a hash of the seed and the row itself, so the same seed gives
-    the same rows however they are stored or partitioned; equal rows are kept
-    or left out together.
+    The draw is a hash of the seed and the row's ``key`` columns (all of them by
+    default), so the same seed gives the same rows however they are stored or
+    partitioned; rows of equal key are kept or left out together.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{name}`") for name in df.columns]), F.lit(1 << 30))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{name}`") for name in key or df.columns]), F.lit(1 << 30))
     return df.where(draw < int(fraction * (1 << 30)))

@@ -31,7 +31,7 @@ from shelflake.sources.catalog import register_lake
 from shelflake.sources.lake import Lake
 from shelflake.sources.landing import list_landing, new_files
 from shelflake.sources.run_files import read_listed_files
-from shelflake.sources.tables import append_partitioned, read_table, replace_partitions, table_exists
+from shelflake.sources.tables import append_partitioned, clear_partitions, read_table, replace_partitions, table_exists
 
 STEPS = (
     "bronze_intent",
@@ -105,6 +105,14 @@ def _not_yet_stored(spark: SparkSession, lake: Lake, rows: DataFrame) -> DataFra
     return rows.join(stored.distinct().checkpoint(), listing, "left_anti").select(*rows.columns)
 
 
+def _clear_others(spark: SparkSession, stored: DataFrame, path: str, date_col: str, since: dt.date, rebuilt: DataFrame | None) -> None:
+    """Empty the dates from ``since`` on that a rebuild left without rows, so that rows it rejects do not stay."""
+    dates = after_mark(stored, date_col, since, inclusive=True).select(date_col).distinct()
+    if rebuilt is not None:
+        dates = dates.join(rebuilt.select(date_col).distinct(), date_col, "left_anti")
+    clear_partitions(spark, path, date_col, sorted(row[0] for row in dates.collect()))  # bounded by the calendar
+
+
 def ingest_new_files(
     spark: SparkSession,
     lake: Lake,
@@ -178,6 +186,8 @@ def run_silver(
         batch = after_mark(bronze, "scrape_date", mark)
     empty = spark.createDataFrame([], schemas.SILVER_SCHEMA)
     if batch.isEmpty():
+        if reprocess_from is not None:
+            _clear_others(spark, read_silver(spark, lake), lake.silver, "scrape_date", reprocess_from, None)
         report.written["silver"] = (0, None)
         return empty
     rows = to_silver(batch.select(*schemas.BRONZE_COLUMNS), placeholder, sales_rule)
@@ -185,6 +195,8 @@ def run_silver(
     replace_partitions(spark, rows, lake.silver, "scrape_date", (obs, _write_metrics("scrape_date")))
     metrics = obs.get
     report.written["silver"] = (metrics["rows"], metrics["newest"])
+    if reprocess_from is not None:
+        _clear_others(spark, read_silver(spark, lake), lake.silver, "scrape_date", reprocess_from, rows)
     _step(report, "silver_write", stop_after)
     if metrics["rows"] == 0:
         return empty
@@ -215,6 +227,8 @@ def run_gold(
         batch = after_mark(silver, "scrape_date", mark)
     empty = spark.createDataFrame([], schemas.GOLD_SCHEMA)
     if batch.isEmpty():
+        if reprocess_from is not None:
+            _clear_others(spark, read_gold(spark, lake), lake.gold, "Scrape_Date", reprocess_from, None)
         report.written["gold"] = (0, None)
         if table_exists(spark, lake.gold):
             register_lake(spark, lake)
@@ -224,6 +238,8 @@ def run_gold(
     replace_partitions(spark, rows, lake.gold, "Scrape_Date", (obs, _write_metrics("Scrape_Date")))
     metrics = obs.get
     report.written["gold"] = (metrics["rows"], metrics["newest"])
+    if reprocess_from is not None:
+        _clear_others(spark, read_gold(spark, lake), lake.gold, "Scrape_Date", reprocess_from, rows)
     _step(report, "gold_write", stop_after)
     state.save_mark(spark, lake, "gold", metrics["newest"])
     _step(report, "gold_mark", stop_after)
@@ -270,7 +286,8 @@ def reprocess(
 ) -> DataFrame:
     """Rebuild silver and gold partitions from ``since`` on from all bronze rows.
 
-    Same-day and late files are included; earlier partitions are untouched.
+    Same-day and late files are included; earlier partitions are untouched. A
+    date whose rows are now all rejected ends without rows.
     Both marks end at the newest date written.
     """
     run_silver(spark, lake, since, placeholder, sales_rule=sales_rule)

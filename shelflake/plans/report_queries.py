@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shelflake import schemas
 from shelflake.operators import analytics as A
 from shelflake.operators import quality as Q
-from shelflake.operators.layers import to_bronze, to_gold
+from shelflake.operators.layers import to_bronze, to_gold, to_silver
 from shelflake.operators.pages import duplicate_captures, search_page_grid as page_grid
 from shelflake.operators.sampling import approx_distinct, approx_quartiles, stratified_sample
 from shelflake.plans import refresh as R
@@ -153,6 +153,8 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_listing_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    sample = stratified_sample(silver_rows(spark, folder), fraction, seed)
+    listing = ("source_file", "Category", "Product_ID")  # tells listings apart that are equal otherwise
+    rows = to_silver(to_bronze(landed(spark, folder), keep_source=True), carry=(listing[0], listing[2]))
+    sample = stratified_sample(rows, fraction, seed, list(listing))
     return sample.select("Category", "Product_Name", "Price_After_Discount", "scrape_date")
 

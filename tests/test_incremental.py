@@ -13,7 +13,7 @@ from shelflake.plans import refresh as R
 from shelflake.plans.layer_queries import layer_counts
 from shelflake.sources import state
 from shelflake.sources.lake import Lake
-from shelflake.sources.tables import SchemaMismatch, append_partitioned
+from shelflake.sources.tables import SchemaMismatch, append_partitioned, replace_partitions
 
 LISTING = "path string, size_bytes bigint, modified_at timestamp, is_dir boolean"
 
@@ -166,3 +166,16 @@ def test_marks_are_trimmed_and_unreadable_marks_fail(spark):
     broken = spark.createDataFrame([("silver", "19/03/2025", dt.datetime(2025, 3, 19))], state.MARK_SCHEMA)
     with pytest.raises(Exception):
         state.mark_dates(broken).collect()
+
+
+def test_reprocessing_empties_dates_whose_rows_are_now_rejected(spark, lake):
+    landed, listing = two_runs(spark)
+    R.refresh(spark, lake, landed, listing)
+    dates = sorted({r["scrape_date"] for r in R.read_silver(spark, lake).collect()})
+    priceless = R.read_bronze(spark, lake).where(F.col("scrape_date") == dates[-1]).withColumns({c: F.lit(None).cast("string") for c in ("Price_After_Discount", "MRP")})
+    replace_partitions(spark, priceless.checkpoint(), lake.bronze, "scrape_date")
+    R.reprocess(spark, lake, dates[0])
+    assert {r["scrape_date"] for r in R.read_silver(spark, lake).collect()} == set(dates[:-1])
+    assert {r["Scrape_Date"] for r in R.read_gold(spark, lake).collect()} == set(dates[:-1])
+    R.reprocess(spark, lake, dates[-1])
+    assert {r["Scrape_Date"] for r in R.read_gold(spark, lake).collect()} == set(dates[:-1])

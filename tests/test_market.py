@@ -117,6 +117,13 @@ def test_text_records_state_the_newest_known_facts(spark):
     assert row["text"] == "Steel Pot. It is sold under Home. It costs 1200 rupees. Buyers rate it 4.5 out of 5 stars. It has 5 reviews."
 
 
+def test_text_records_do_not_round_prices(spark):
+    rows = [("Home", name, 0, price, 0, "a") for name, price in (("A", 0.499), ("B", 12.5), ("C", 103490.0), ("D", 1e-7))]
+    texts = {row["title"]: row["text"] for row in product_texts(silver(spark, rows)).collect()}
+    for name, price in (("A", "0.499"), ("B", "12.5"), ("C", "103490"), ("D", "0.0000001")):
+        assert f"It costs {price} rupees." in texts[name]
+
+
 def test_batches_are_stacked_by_header_name(spark, tmp_path):
     for name, text in (("a", 'MRP,Title\n9,"Pot, ""big"""\n'), ("b", "Title,Odd,Category\nnull,x,Home\n,y,\n")):
         (tmp_path / name).mkdir()

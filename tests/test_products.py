@@ -119,6 +119,11 @@ def test_sketches_and_sample(spark):
         assert abs(kept - 0.01 * n) <= 4 * math.sqrt(0.01 * n * 0.99) + 1
 
 
+def test_equal_rows_are_sampled_independently(spark):
+    rows = spark.range(4000).select("id", F.lit("same").alias("title"))
+    assert 300 < stratified_sample(rows, 0.1, 5, ["id"]).where("title = 'same'").count() < 500
+
+
 def test_global_sequence_matches_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).cast("string").alias("path")).repartition(7)
     got = sorted((r["seq"], r["path"]) for r in global_sequence(df, ["path"], "seq").collect())
