@@ -7,9 +7,12 @@
    the threshold meets in at least one bucket with probability 1 - 3e-6.
 3. In each bucket, nodes are compared with one leader, on their full sets. Those
    found similar join its component.
-4. Where a bucket still holds several components, all pairs between the largest
-   and the others, and among the others, are compared. So no link is lost, and
-   pairs inside a component are never listed.
+4. Where a bucket still holds several components, the nodes of different ones are
+   held against each other by the parity of their shingles: a table of bits in
+   which every shingle flips one. Two tables differ in no more bits than the sets
+   do in shingles, so pairs whose tables differ too much are no links and go
+   unlisted. The others are compared on their full sets. So no link is lost, and
+   texts just below the threshold cost a few bit operations.
 """
 
 from __future__ import annotations
@@ -23,13 +26,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.llm.components import connected
+from shelflake.operators.components import connected
 from shelflake.llm.word_batches import in_slices
 from shelflake.session import shared_dir
 
 BANDS, ROWS = 32, 5
 _BINS = BANDS * ROWS
 
+# 64-bit numbers in a parity table. It tells sets of up to about as many shingles apart as it has bits.
+_PARITY = 16
+
 
 def _mix(values: np.ndarray, seed: int) -> np.ndarray:
     """A different well-mixed 64-bit hash of each value for each seed."""
@@ -94,6 +100,14 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
+def parities(shingles: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
+    """For each set, which bits an odd number of its shingles fall on."""
+    bits = _mix(shingles, 7)
+    table = np.zeros(texts * _PARITY, dtype=np.uint64)
+    np.bitwise_xor.at(table, text * _PARITY + (bits >> np.uint64(6)).astype(np.int64) % _PARITY, np.uint64(1) << (bits & np.uint64(63)))
+    return _lists(table, np.full(texts, _PARITY))
+
+
 def _identities(shingles: np.ndarray, text: np.ndarray, texts: int) -> list[pa.Array]:
     """Two hashes of each whole set, independent of the order of its elements."""
     sums = []
@@ -108,7 +122,7 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     """Per document: doc_id, n_shingles, the identity of its ``set`` and a hash per band."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 1):
+        for batch in in_slices(batches, 1, 4 << 20):
             texts = len(batch)
             shingles, text = shingle_sets(batch.column(1), width)
             rows = sketches(shingles, text, texts).reshape(texts, BANDS, ROWS)
@@ -129,16 +143,16 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """``(node, shingles)`` for the given nodes, from their documents."""
+    """``(node, shingles, parity)`` for the given nodes, from their documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 1):
+        for batch in in_slices(batches, 1, 4 << 20):
             shingles, text = shingle_sets(batch.column(1), width)
-            columns = [batch.column(0), _lists(shingles, np.bincount(text, minlength=len(batch)))]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles"])
+            columns = [batch.column(0), _lists(shingles, np.bincount(text, minlength=len(batch))), parities(shingles, text, len(batch))]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles", "parity"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text").join(nodes.hint("shuffle_hash"), "node", "left_semi")
-    return texts.mapInArrow(read, "node long, shingles array<long>")
+    return texts.mapInArrow(read, "node long, shingles array<long>, parity array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -153,7 +167,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _contested(members: DataFrame) -> DataFrame:
     """Members of buckets that hold several components, each with the bucket's largest: its name and a leader."""
     sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("leader"))
-    main = F.max(F.struct("size", "component", "leader")).alias("main")
+    # Among equals the choice is by chance, with a few outcomes: one leader for all buckets may be similar to nobody.
+    chance = F.xxhash64(F.pmod("bucket", F.lit(4)), "component").alias("chance")
+    main = F.max(F.struct("size", chance, "component", "leader")).alias("main")
     buckets = sizes.groupBy("bucket").agg(main, F.count(F.lit(1)).alias("components")).where("components > 1")
     return members.join(buckets.select("bucket", "main"), "bucket")
 
@@ -165,11 +181,16 @@ def link_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     links = _similar(stars, sets, percent).checkpoint()
 
     found = members.join(connected(links), "node", "left")
-    apart = _contested(found.withColumn("component", F.coalesce("component", "node"))).checkpoint()
-    others = apart.where(F.col("component") != F.col("main.component"))
-    rest = apart.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"))
-    near = (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("component") != F.col("with"))
-    pairs = others.join(rest, "bucket").where(near).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+    apart = _contested(found.withColumn("component", F.coalesce("component", "node"))).join(sets.select("node", "parity"), "node").checkpoint()
+    bits = [F.col("parity")[k].alias(f"bits{k}") for k in range(_PARITY)]
+    others = apart.where(F.col("component") != F.col("main.component")).select("bucket", "node", "n", "component", *bits)
+    rest = apart.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"), F.struct(*bits).alias("its"))
+    rest = rest.select("bucket", "b", "m", "with", *(F.col(f"its.bits{k}").alias(f"its{k}") for k in range(_PARITY)))
+    # Linked sets differ in at most this share of their shingles, counted in both.
+    differ = sum(F.bit_count(F.col(f"bits{k}").bitwiseXOR(F.col(f"its{k}"))) for k in range(_PARITY))
+    near = (F.col("component") != F.col("with")) & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m")))
+    sized = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    pairs = others.join(rest.hint("shuffle_hash"), "bucket").where(sized & near).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
     return links.union(_similar(pairs.distinct(), sets, percent))
 
 
