@@ -28,7 +28,7 @@ from shelflake.llm.word_batches import in_slices
 ID = np.dtype("<u4")
 
 # Merged pre-tokens that a worker remembers; it starts afresh beyond that.
-_REMEMBERED = 200_000
+_REMEMBERED = 60_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -79,7 +79,7 @@ class Codec:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, joined, and how many each text has."""
         found, totals = [np.zeros(0, dtype=ID)], np.zeros(len(texts), dtype=np.int64)
-        for owners, parts in grouped(texts):
+        for owners, parts in grouped(texts, 1 << 19):
             pieces, counts = self._splitter.split(parts)
             if not len(pieces):
                 continue
@@ -147,7 +147,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(shared)
-        for batch in in_slices(batches, at):
+        for batch in in_slices(batches, at, 1 << 20):
             texts = batch.column(at).fill_null("").to_numpy(zero_copy_only=False).tolist()
             ids, counts = codec.encode(texts)
             added = [packed(ids, counts), packed(codec.ends(ids, counts), counts), pa.array(counts)]

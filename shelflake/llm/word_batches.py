@@ -22,6 +22,7 @@ def in_slices(batches: Iterator[pa.RecordBatch], text: int, most: int = 8 << 20)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
         for begin, end in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch.slice(begin, end - begin)
+            pa.default_memory_pool().release_unused()
 
 
 def lower_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
