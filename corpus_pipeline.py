@@ -45,6 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add byte-level BPE ids and the byte offsets at which tokens end."""
+    # Whole documents travel to the encoder and back, so a batch holds few of them.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return bpe.encode_documents(docs, vocabulary("byte_bpe_50k.tiktoken"))
 
 
