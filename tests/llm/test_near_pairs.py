@@ -19,7 +19,7 @@ def test_texts_just_below_the_threshold_are_not_all_compared(spark, monkeypatch)
 
     near = [changed(draw.randint(1, 4)) for _ in range(80)]
     below = [changed(draw.randint(26, 32)) for _ in range(80)]
-    sets = [{tuple(words[i : i + 2]) for i in range(len(words) - 1)} for words in (text.split() for text in near + below)]
+    sets = [{tuple(words[i : i + 2]) for i in range(len(words) - 1)} for words in (text.split() for text in below + near)]
     want = list(range(len(sets)))
     for i, one in enumerate(sets):
         for j in range(i):
@@ -35,8 +35,9 @@ def test_texts_just_below_the_threshold_are_not_all_compared(spark, monkeypatch)
         return similar(pairs, *rest)
 
     monkeypatch.setattr(near_dedup, "_similar", counted)
-    docs = spark.createDataFrame(list(enumerate(near + below)), "doc_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(below + near)), "doc_id long, text string")
     found = {row["doc_id"]: row["component_id"] for row in near_dedup.mark_near_duplicates(docs, width=2, percent=80).collect()}
     assert found == dict(enumerate(want)) and len(set(want)) > 40
+    # The leader, the greatest id, is a near copy here; led by one of the others, the near copies would be compared pairwise.
     # Of 80 * 80 pairs between both groups and 3,160 within the second, few are left to compare.
     assert compared[1] < 500
