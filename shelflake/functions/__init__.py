@@ -1,39 +1 @@
-"""Column-level functions: parsers, formatters and text repair."""
-
-from shelflake.functions.parsing import (
-    derive_scrape_date,
-    discount_amount,
-    discount_ratio,
-    format_run_time,
-    parse_money,
-    parse_rating,
-    parse_review_count,
-    parse_sales_count,
-    parse_sales_count_exact,
-    parse_star_map,
-    parse_star_percent,
-    repair_rupee,
-    short_name,
-    standardize_null,
-    star_value,
-    valid_text,
-)
-
-__all__ = [
-    "derive_scrape_date",
-    "discount_amount",
-    "discount_ratio",
-    "format_run_time",
-    "parse_money",
-    "parse_rating",
-    "parse_review_count",
-    "parse_sales_count",
-    "parse_sales_count_exact",
-    "parse_star_map",
-    "parse_star_percent",
-    "repair_rupee",
-    "short_name",
-    "standardize_null",
-    "star_value",
-    "valid_text",
-]
+"""Column-level functions (``parsing``) and the per-page card reader (``cards``)."""
