@@ -65,8 +65,8 @@ def _step(report: RunReport, name: str, stop_after: str | None) -> None:
 
 
 def _write_metrics(date_col: str) -> list:
-    """Rows written and newest date, collected during the write itself."""
-    return [F.count(F.lit(1)).alias("rows"), F.max(date_col).alias("newest")]
+    """Rows written, oldest and newest date, collected during the write itself."""
+    return [F.count(F.lit(1)).alias("rows"), F.min(date_col).alias("oldest"), F.max(date_col).alias("newest")]
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -157,7 +157,11 @@ def ingest_new_files(
 
     state.record_loaded(files, lake, load_id)
     _step(report, "ledger_save", stop_after)
-    loaded = read_bronze(spark, lake).join(files.withColumnRenamed("path", "source_file"), "source_file", "left_semi")
+    # Only the partitions between the load's dates are read back; an interrupted load may have written others before.
+    stored = read_bronze(spark, lake)
+    if not interrupted:
+        stored = stored.where(F.col("scrape_date").between(F.lit(metrics["oldest"]), F.lit(metrics["newest"])))
+    loaded = stored.join(files.withColumnRenamed("path", "source_file"), "source_file", "left_semi")
     return loaded.select(*schemas.BRONZE_COLUMNS)
 
 
@@ -294,6 +298,48 @@ def reprocess(
     return run_gold(spark, lake, since)
 
 
+def _rewrite_dates(spark: SparkSession, rows: DataFrame, path: str, date_col: str, dates: list[dt.date]) -> None:
+    """Let the table hold exactly ``rows`` on ``dates``."""
+    replace_partitions(spark, rows, path, date_col)
+    filled = {row[0] for row in rows.select(date_col).distinct().collect()}  # bounded by the calendar
+    clear_partitions(spark, path, date_col, [date for date in dates if date not in filled])
+
+
+def undo_load(
+    spark: SparkSession,
+    lake: Lake,
+    load_id: str,
+    placeholder: str = settings.PLACEHOLDER_IMAGE_URL,
+    sales_rule: str = "production",
+) -> None:
+    """Take a load's files out of every layer, as if they had never been loaded.
+
+    Only the load's own scrape dates are rewritten, from the bronze rows of all
+    other files. Both marks go back to the newest date left, and the files
+    count as new again. Bronze is rewritten after silver and gold, and the
+    ledger last, so an undo that was stopped can be run again. Undoing a load twice
+    changes nothing more.
+    """
+    files = state.read_ledger(spark, lake).where(F.col("load_id") == load_id).select(F.col("path").alias("source_file"))
+    if files.isEmpty():
+        return
+    bronze = read_bronze(spark, lake)
+    touched = bronze.join(files, "source_file", "left_semi").select("scrape_date").distinct()
+    dates = sorted(row[0] for row in touched.collect())  # bounded by the calendar
+    if dates:
+        others = bronze.where(F.col("scrape_date").isin(dates)).join(files, "source_file", "left_anti")
+        # Written out first, since the table that these rows are read from is rewritten.
+        kept = others.select(*schemas.BRONZE_STORED_SCHEMA.names).checkpoint()
+        silver = to_silver(kept.select(*schemas.BRONZE_COLUMNS), placeholder, sales_rule)
+        _rewrite_dates(spark, silver, lake.silver, "scrape_date", dates)
+        _rewrite_dates(spark, to_gold(silver), lake.gold, "Scrape_Date", dates)
+        _rewrite_dates(spark, kept, lake.bronze, "scrape_date", dates)
+    for stage, table, column in (("silver", read_silver(spark, lake), "scrape_date"), ("gold", read_gold(spark, lake), "Scrape_Date")):
+        newest = table.select(F.max(column)).first()[0]
+        state.save_mark(spark, lake, stage, newest or dt.date.fromisoformat(settings.EPOCH_MARK))
+    state.take_off_ledger(spark, lake, load_id)
+
+
 def ingest_landing_folder(
     spark: SparkSession,
     lake: Lake,

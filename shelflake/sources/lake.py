@@ -60,6 +60,11 @@ class Lake:
         """Files a bronze load is about to write: (load_id, path)."""
         return self._at("state", "intents")
 
+    @property
+    def undone(self) -> str:
+        """Loads taken back, whose ledger entries no longer count: (load_id)."""
+        return self._at("state", "undone")
+
     @property
     def marks(self) -> str:
         """Saved high-water marks: (stage, mark, written_at), newest wins."""

@@ -21,15 +21,26 @@ INTENT_SCHEMA = StructType([StructField("load_id", StringType()), StructField("p
 MARK_SCHEMA = StructType(
     [StructField("stage", StringType()), StructField("mark", StringType()), StructField("written_at", TimestampType())]
 )
+UNDONE_SCHEMA = StructType([StructField("load_id", StringType())])
 STAGES = ("silver", "gold")
 
 
+def _standing(spark: SparkSession, lake: Lake, entries: DataFrame) -> DataFrame:
+    """Entries of loads that were not taken back."""
+    return entries.join(read_table(spark, lake.undone, UNDONE_SCHEMA), "load_id", "left_anti").select(*entries.columns)
+
+
 def read_ledger(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_table(spark, lake.ledger, LEDGER_SCHEMA)
+    return _standing(spark, lake, read_table(spark, lake.ledger, LEDGER_SCHEMA))
 
 
 def read_intents(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_table(spark, lake.intents, INTENT_SCHEMA)
+    return _standing(spark, lake, read_table(spark, lake.intents, INTENT_SCHEMA))
+
+
+def take_off_ledger(spark: SparkSession, lake: Lake, load_id: str) -> None:
+    """Let the files of a load count as new again."""
+    spark.createDataFrame([(load_id,)], UNDONE_SCHEMA).write.mode("append").parquet(lake.undone)
 
 
 def record_loaded(paths: DataFrame, lake: Lake, load_id: str) -> None:

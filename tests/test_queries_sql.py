@@ -10,6 +10,8 @@ import os
 import pytest
 
 from conftest import assert_same, data_dir, duck
+from shelflake.plans import chain_queries as A
+from shelflake.plans import chain_sql as U
 from shelflake.plans import expected_sql as S
 from shelflake.plans import layer_queries as L
 from shelflake.plans import market_queries as K
@@ -79,6 +81,8 @@ QUERIES = {
     "category_revenue_by_month": (K.category_revenue_by_month, N.CATEGORY_REVENUE_BY_MONTH_SQL),
     "price_index_by_category": (K.price_index_by_category, N.PRICE_INDEX_BY_CATEGORY_SQL),
     "discount_against_history": (K.discount_against_history, N.DISCOUNT_AGAINST_HISTORY_SQL),
+    "undo_last_load": (A.undo_last_load, U.UNDO_LAST_LOAD_SQL),
+    "monthly_schedule_replay": (A.monthly_schedule_replay, U.MONTHLY_SCHEDULE_REPLAY_SQL),
     "csv_export_roundtrip": (G.csv_export_roundtrip, S.CSV_EXPORT_ROUNDTRIP_SQL),
 }
 
