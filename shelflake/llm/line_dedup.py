@@ -4,7 +4,9 @@ Lines are compared by a key: stripped at both ends, A-Z lower-cased. Every
 document counts once for each of its keys, partial counts are summed before
 the shuffle, and keys found in too many documents lose all their lines. The
 lines travel as hashes with their positions; only at the end does the text meet
-the positions to drop, in one join on the text's own hash.
+the positions to drop, in one join on the text's own hash. The smaller side of each
+join is written out first: Spark splits a line or text that is very frequent over
+several tasks only where no aggregation feeds the join directly.
 """
 
 from __future__ import annotations
@@ -52,9 +54,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     keyed = docs.select(content_key(text).alias("doc"), _keys(text).alias("keys"))
     keyed = keyed.where(F.exists("keys", lambda key: key.isNotNull())).checkpoint()
     found = keyed.select(F.explode(F.array_distinct("keys")).alias("key"))
-    common = found.where("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents).select("key")
+    common = found.where("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents).select("key").checkpoint()
     placed = keyed.select("doc", F.posexplode("keys").alias("at", "key")).where("key is not null")
-    drops = placed.join(common, "key", "left_semi").groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
+    drops = placed.join(common, "key", "left_semi").groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("dropped")).checkpoint()
 
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), content_key(text).alias("doc"))
     # Positions are small and spread evenly, so they are hashed; a merge join would sort whole texts.
