@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from shelflake.llm.text import with_results
 from shelflake.llm.word_batches import in_slices
 
-# Bytes of labels that a trie holds in memory before it gives up a subtree.
+# Bytes that a trie holds in memory before it gives up a subtree: its labels and, for each node, its objects.
 TRIE_BYTES = 64 << 20
+NODE_BYTES = 300
 
 Entry = tuple[bytes, int | None, int]
 
@@ -58,6 +59,11 @@ class Trie:
         self.root = Node(b"")
         self.prefer = prefer
         self.sizes: dict[int, int] = defaultdict(int)
+        self.size = 0
+
+    def _grow(self, first: int, size: int) -> None:
+        self.sizes[first] += size
+        self.size += size
 
     def add(self, key: bytes, owner: int | None, rows: int) -> None:
         node, at = self.root, 0
@@ -65,12 +71,13 @@ class Trie:
             child = node.next.get(key[at])
             if child is None:
                 child = node.next[key[at]] = Node(key[at:])
-                self.sizes[key[0]] += len(key) - at
+                self._grow(key[0], len(key) - at + NODE_BYTES)
             elif not key.startswith(child.label, at):
                 same = _shared_length(child.label, key[at : at + len(child.label)])
                 upper = node.next[key[at]] = Node(child.label[:same])
                 child.label = child.label[same:]
                 upper.next[child.label[0]] = child
+                self._grow(key[0], NODE_BYTES)
                 child = upper
             node, at = child, at + len(child.label)
         if node.rows and owner is not None and node.owner is not None:
@@ -93,7 +100,7 @@ class Trie:
     def take_largest(self) -> tuple[int, Iterator[Entry]]:
         """Remove the largest subtree below the root; its first byte and its entries."""
         first = max(self.sizes, key=self.sizes.__getitem__)
-        del self.sizes[first]
+        self.size -= self.sizes.pop(first)
         return first, self._walk(self.root.next.pop(first), b"")
 
 
@@ -102,16 +109,41 @@ def combined(entries: Iterator[Entry], prefer: Callable[[int, int], int], limit:
     trie = Trie(prefer)
     for entry in entries:
         trie.add(*entry)
-        if sum(trie.sizes.values()) > limit:
+        if trie.size > limit:
             yield from trie.take_largest()[1]
     yield from trie.entries()
 
 
+class Spill:
+    """Entries in a temporary file, and the bytes that all their keys begin with."""
+
+    def __init__(self) -> None:
+        self.file = TemporaryFile()
+        self.shared: bytes | None = None
+
+    def add(self, entry: Entry) -> None:
+        if self.shared is None:
+            self.shared = entry[0]
+        elif not entry[0].startswith(self.shared):
+            self.shared = self.shared[: _shared_length(self.shared, entry[0])]
+        pickle.dump(entry, self.file)
+
+    def entries(self) -> Iterator[Entry]:
+        with self.file as file:
+            file.seek(0)
+            while True:
+                try:
+                    yield pickle.load(file)
+                except EOFError:
+                    return
+
+
 def merged(entries: Iterator[Entry], prefer: Callable[[int, int], int], limit: int) -> Iterator[Entry]:
     """Entries with all equal texts joined.
 
     Subtrees beyond the limit go to temporary files, one for each first byte, and
-    are merged after the others, then told apart by their second byte, and so on.
+    are merged after the others. There, what all keys of a file begin with is
+    skipped at once, and the next byte tells them apart.
     """
     waiting = [(b"", entries)]
     while waiting:
@@ -120,26 +152,16 @@ def merged(entries: Iterator[Entry], prefer: Callable[[int, int], int], limit: i
         for key, owner, rows in source:
             rest = key[len(before) :]
             if rest and rest[0] in spilled:
-                pickle.dump((key, owner, rows), spilled[rest[0]])
+                spilled[rest[0]].add((key, owner, rows))
                 continue
             trie.add(rest, owner, rows)
-            if sum(trie.sizes.values()) > limit:
+            if trie.size > limit:
                 first, subtree = trie.take_largest()
-                spilled[first] = TemporaryFile()
+                spilled[first] = Spill()
                 for end, kept, count in subtree:
-                    pickle.dump((before + end, kept, count), spilled[first])
+                    spilled[first].add((before + end, kept, count))
         yield from ((before + end, owner, rows) for end, owner, rows in trie.entries())
-        waiting += [(before + bytes([first]), _read(file)) for first, file in spilled.items()]
-
-
-def _read(file: TemporaryFile) -> Iterator[Entry]:
-    with file:
-        file.seek(0)
-        while True:
-            try:
-                yield pickle.load(file)
-            except EOFError:
-                return
+        waiting += [(spill.shared, spill.entries()) for spill in spilled.values()]
 
 
 def _bodies(texts: pa.Array) -> list[bytes]:

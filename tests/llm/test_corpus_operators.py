@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tempfile
 import zlib
 from collections import Counter, defaultdict
 
@@ -156,6 +157,23 @@ def test_exact_duplicates(docs, texts, keep, pick):
             assert (row["keep_id"], row["group_size"], row["kept"], row["text_sha256"]) == want
 
 
+@pytest.mark.parametrize(
+    "keys, most_files",
+    [
+        ([b"x" * 300 + str(i).encode() for i in range(2000)], 60),  # one long shared beginning
+        ([str(i).encode() for i in range(2000)], 60),  # short texts, whose nodes outweigh their labels
+        ([b"", b"a", b"a", b"a" * 9000, b"a" * 9000, b"a" * 8999], 10),
+    ],
+)
+def test_tries_beyond_the_limit_spill_in_few_files(monkeypatch, keys, most_files):
+    made = []
+    monkeypatch.setattr(exact_dedup, "TemporaryFile", lambda: made.append(tempfile.TemporaryFile()) or made[-1])
+    entries = [(key, i, 1) for i, key in enumerate(keys * 2)]
+    found = sorted(exact_dedup.merged(iter(entries), min, 100_000 if len(keys) > 10 else 5_000))
+    assert found == sorted((key, keys.index(key), 2 * keys.count(key)) for key in set(keys))
+    assert 0 < len(made) <= most_files
+
+
 def test_encoding_matches_the_library_and_decodes(docs, texts):
     path = vocabulary("byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
