@@ -14,7 +14,7 @@ from shelflake.operators.models import discount_anomalies
 from shelflake.operators.pages import search_page_grid
 from shelflake.operators.quality import category_coverage
 from shelflake.operators.sampling import stratified_sample
-from shelflake.plans import refresh, report_queries
+from shelflake.plans import layer_queries, refresh, report_queries
 from shelflake.session import new_run_dir
 from shelflake.sources import state
 from shelflake.sources.lake import Lake
@@ -111,3 +111,13 @@ def test_coverage_with_many_active_targets(spark):
     targets = spark.range(n).selectExpr("concat('target ', id) AS category", "true AS active")
     found = category_coverage(landed, targets).groupBy("status").count().collect()
     assert {r["status"]: r["count"] for r in found} == {"ok": 1, "missing": n - 1}
+
+
+def test_ratings_can_be_written_although_two_columns_differ_by_case_only(spark):
+    base = new_run_dir(spark, "ratings")
+    run_rows(spark, "2025-01-06", 3).withColumn("Rating", F.lit("4.25 out of 5")).write.parquet(f"{base}/in/landed_rows.parquet")
+    found = layer_queries.parse_rating(spark, f"{base}/in")
+    found.write.parquet(f"{base}/out")
+    stored = found.sparkSession.read.parquet(f"{base}/out")
+    assert [tuple(row) for row in stored.collect()] == [("4.25 out of 5", None, 4.3)]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
