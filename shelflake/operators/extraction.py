@@ -1,19 +1,18 @@
 """Listings from stored search-result pages.
 
-Pages are parsed where they are stored: ``mapInPandas`` hands each task a
-batch of pages and the per-page helper returns one row per card, so pages
+Pages are parsed where they are stored: ``mapInArrow`` hands each task
+batches of pages and the per-page helper returns one row per card, so pages
 never leave their partition and no page passes through the driver. One pass
 finds the card markup, the seven fields and the histogram, and returns only
-the columns asked for. Arrow batches handed to the Python step are capped by
-``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so a task
-never holds more than a bounded slice of pages at once.
+the columns asked for. A task parses one page at a time and hands its rows on
+after every ``_SLICE`` bytes of pages, so its memory does not grow with the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +34,7 @@ CARD_SCHEMA = StructType(
     [StructField("page_id", LongType()), StructField("position", IntegerType()), StructField("card_html", StringType())]
     + [StructField(c, StringType()) for c in FIELDS + STARS + ["histogram"]]
 )
+_SLICE = 4 << 20
 
 
 def _spread(pages: DataFrame) -> DataFrame:
@@ -50,17 +50,32 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
+def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, schema.types)], schema=schema)
+
+
 def extract_all(pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per card of every page: page_id, position, and the given columns (markup, fields and star shares by default)."""
     wanted = ["page_id", "position", *columns] if columns else CARD_SCHEMA.names
     schema = StructType([CARD_SCHEMA[name] for name in wanted])
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [{"page_id": page_id, **card} for page_id, html in zip(batch["page_id"], batch["html"]) for card in C.extract_page(html)]
-            yield pd.DataFrame(rows, columns=wanted).astype({"page_id": "int64", "position": "int32"})
+    result = pa.schema([(name, {"page_id": pa.int64(), "position": pa.int32()}.get(name, pa.string())) for name in wanted])
 
-    return _spread(pages.select(F.col("page_id").cast("bigint"), "html")).mapInPandas(extract, schema)
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, held = [], 0
+            for page_id, html in zip(batch.column(0), batch.column(1)):
+                text = html.as_py() or ""
+                cards = C.extract_page(text)
+                rows += [(page_id.as_py(), *[card[name] for name in wanted[1:]]) for card in cards]
+                held += len(text)
+                if held >= _SLICE:
+                    yield _as_batch(rows, result)
+                    rows, held = [], 0
+            yield _as_batch(rows, result)
+
+    return _spread(pages.select(F.col("page_id").cast("bigint"), "html")).mapInArrow(extract, schema)
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html as H
 
+import pyarrow as pa
 from shelflake.functions import cards as C
 from shelflake.operators import extraction as X
 
@@ -147,3 +148,29 @@ def test_stored_pages_never_fail(spark):
         assert all(sorted(v) == list(range(1, len(v) + 1)) for v in got.values())
     docs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "pages.parquet")).select("page_id", "html")
     assert X.extract_all(docs).count() == 0
+
+
+def test_page_rows_are_handed_on_in_slices(spark, monkeypatch):
+    card = render_card(LISTINGS[0])
+    pages = [(k, card * 3) for k in range(40)]
+    seen = []
+    as_batch = X._as_batch
+    monkeypatch.setattr(X, "_SLICE", 5 * len(card * 3))
+    monkeypatch.setattr(X, "_as_batch", lambda rows, schema: seen.append(len(rows)) or as_batch(rows, schema))
+    taken = {}
+
+    class Pages:
+        """Stands for a frame of pages and keeps the function that a task would run."""
+
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, function, _):
+            taken["extract"] = function
+
+    monkeypatch.setattr(X, "_spread", lambda frame: frame)
+    X.extract_all(Pages(), ["Title"])
+    batch = pa.record_batch({"page_id": [k for k, _ in pages], "html": [html for _, html in pages]})
+    out = list(taken["extract"](iter([batch])))
+    assert sum(len(part) for part in out) == 120
+    assert max(seen) == 15
