@@ -63,7 +63,7 @@ def mark_dates(marks: DataFrame) -> DataFrame:
     one counts as the oldest.
     """
     latest = marks.groupBy("stage").agg(F.max(F.struct("written_at", "mark"))["mark"].alias("mark"))
-    stages = marks.sparkSession.createDataFrame([(s,) for s in STAGES], "stage string")
+    stages = marks.sparkSession.range(1, numPartitions=1).select(F.explode(F.array(*map(F.lit, STAGES))).alias("stage"))
     trimmed = F.regexp_replace(F.col("mark"), r"^\s+|\s+$", "")
     parsed = F.to_date(trimmed, settings.MARK_FORMAT)
     epoch = F.to_date(F.lit(settings.EPOCH_MARK))

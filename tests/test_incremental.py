@@ -179,3 +179,13 @@ def test_reprocessing_empties_dates_whose_rows_are_now_rejected(spark, lake):
     assert {r["Scrape_Date"] for r in R.read_gold(spark, lake).collect()} == set(dates[:-1])
     R.reprocess(spark, lake, dates[-1])
     assert {r["Scrape_Date"] for r in R.read_gold(spark, lake).collect()} == set(dates[:-1])
+
+
+def test_a_further_load_leaves_the_schema_record_as_it_is(spark, lake):
+    path = f"{lake.root}/kept"
+    rows = spark.createDataFrame([("a", dt.date(2025, 1, 6))], "name string, day date")
+    append_partitioned(spark, rows, path, "day")
+    record = spark.read.text(f"{path}/_table_schema").inputFiles()
+    append_partitioned(spark, rows, path, "day")
+    replace_partitions(spark, rows, path, "day")
+    assert spark.read.text(f"{path}/_table_schema").inputFiles() == record
