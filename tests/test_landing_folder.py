@@ -14,7 +14,7 @@ from shelflake.plans import refresh as R
 from shelflake.sources import state
 from shelflake.sources.lake import Lake
 from shelflake.sources.landing import list_landing
-from shelflake.sources.run_files import read_listed_files, union_batches
+from shelflake.sources.run_files import read_by_header, read_listed_files, union_batches
 
 
 def made_up_run(stamp: str, n: int):
@@ -137,3 +137,11 @@ def test_inferred_scan_reads_numbers_and_null_text(spark):
     assert rows[3]["Title"] is None  # the text 'null' reads as missing
     assert rows[2]["Number_of_Reviews"] is None and rows[1]["Number_of_Reviews"] == "1,23,456"
     assert rows[3]["Price_After_Discount"] is None and rows[1]["Price_After_Discount"] == "1,299"
+
+
+def test_reading_one_run_file_takes_one_task(spark):
+    root = tempfile.mkdtemp(prefix="one-file-")
+    write_run(root, "20250106_090000.csv", made_up_run("2025-01-06 09:00:00", 3))
+    rows = read_by_header(spark, [f"{root}/20250106_090000.csv"], root)
+    assert rows.rdd.getNumPartitions() == 1 and rows.count() == 3
+    assert read_by_header(spark, [], root).count() == 0
