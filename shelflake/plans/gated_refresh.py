@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake import schemas
+from shelflake.functions import parsing as P
 from shelflake.operators.layers import distinct_landed, to_bronze, to_gold, to_silver
 from shelflake.plans.refresh import read_bronze
 from shelflake.session import shared_dir
@@ -33,12 +34,13 @@ def refresh_validated(spark: SparkSession, lake: Lake, landed: DataFrame, least_
     """
     shared_dir(spark)
     source = ("source_file",)
-    rows = distinct_landed(landed.select("source_file", *schemas.RAW_FIELDS))
-    arrived = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("landed"))
-    stamped = to_bronze(landed, keep_source=True)
-    valid = stamped.groupBy("source_file").agg(F.count(F.lit(1)).alias("valid"))
-    gate = arrived.join(valid, "source_file", "left").withColumn("in_bronze", _passed("valid", "landed", least_share)).checkpoint()
-    overwrite_table(spark, stamped.join(gate.where("in_bronze").select("source_file"), "source_file", "left_semi"), lake.bronze, "scrape_date")
+    arrived = landed.select("source_file", *schemas.RAW_FIELDS)
+    stamp = P.derive_scrape_date("TIMESTAMP").isNotNull() & F.col("source_file").isNotNull()
+    counts = distinct_landed(arrived).groupBy("source_file").agg(F.count(F.lit(1)).alias("landed"), F.nullif(F.count_if(stamp), F.lit(0)).alias("valid"))
+    gate = counts.withColumn("in_bronze", _passed("valid", "landed", least_share)).checkpoint()
+    # Files are chosen before their copies are removed, so only rows that are written get shuffled.
+    admitted = arrived.join(gate.where("in_bronze").select("source_file"), "source_file", "left_semi")
+    overwrite_table(spark, to_bronze(admitted, keep_source=True), lake.bronze, "scrape_date")
 
     cleaned = to_silver(read_bronze(spark, lake), carry=source)
     discount = F.try_divide(F.col("MRP") - F.col("Price_After_Discount"), F.nullif("MRP", F.lit(0.0)))
@@ -53,5 +55,5 @@ def refresh_validated(spark: SparkSession, lake: Lake, landed: DataFrame, least_
     failed = F.coalesce(*[F.when(~F.col(f"in_{g}"), F.lit(g)) for g in GATES]).alias("failed")
     report = files.select("source_file", "landed", *entered, failed)
     stopped = report.where("failed is not null").select("source_file", "failed")
-    overwrite_table(spark, rows.join(stopped, "source_file"), lake.quarantine, "failed")
+    overwrite_table(spark, distinct_landed(arrived.join(stopped, "source_file")), lake.quarantine, "failed")
     return report

@@ -9,8 +9,11 @@ import tempfile
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from shelflake import schemas
 from shelflake.operators import analytics as A
-from shelflake.operators.layers import to_gold, to_silver
+from shelflake.operators import layers
+from shelflake.operators.layers import distinct_landed, to_gold, to_silver
+from shelflake.plans import gated_refresh
 from shelflake.plans import layer_queries as L
 from shelflake.sources.lake import Lake
 from shelflake.sources.tables import replace_partitions
@@ -62,3 +65,20 @@ def test_sizing_conf_scales_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = sizing_conf(10 << 20, cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_a_gated_refresh_removes_copies_once_among_all_rows(spark, monkeypatch):
+    rows = [(f"data/2025010{day}_090000.csv", *["made up"] * (len(schemas.RAW_FIELDS) - 1), stamp)
+            for day, stamp in ((6, "2025-01-06 09:00:00"), (7, "not a date")) for _ in range(3)]
+    sizes = []
+
+    def counting(landed):
+        sizes.append(landed.count())
+        return distinct_landed(landed)
+
+    monkeypatch.setattr(gated_refresh, "distinct_landed", counting)
+    monkeypatch.setattr(layers, "distinct_landed", counting)
+    lake = Lake(tempfile.mkdtemp(prefix="gates-"))
+    report = gated_refresh.refresh_validated(spark, lake, spark.createDataFrame(rows, schemas.LANDED_SCHEMA))
+    assert report.where("failed = 'bronze'").first()["source_file"] == "data/20250107_090000.csv"
+    assert sizes[0] == 6 and sizes[1] == 3
