@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 from shelflake import schemas
 from shelflake.functions import parsing as P
 from shelflake.operators.joins import checked_broadcast
-from shelflake.operators.layers import distinct_landed
+from shelflake.operators.layers import copies_together, distinct_landed
 from shelflake.sources.landing import run_files
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def reject_reason(df: DataFrame) -> F.Column:
 def classified_rows(landed: DataFrame) -> DataFrame:
     """Distinct landed rows with how many copies landed and their reject reason."""
     cols = ["source_file"] + schemas.RAW_FIELDS
-    grouped = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = copies_together(landed.select(*cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.withColumn("reason", reject_reason(grouped))
 
 
@@ -110,7 +110,7 @@ def file_quality(landed: DataFrame, listing: DataFrame) -> DataFrame:
 def duplicate_deliveries(landed: DataFrame) -> DataFrame:
     """Run files where some (Category, Product_ID) landed more than once."""
     cols = ["source_file"] + schemas.RAW_FIELDS
-    variants = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    variants = copies_together(landed.select(*cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     keys = variants.groupBy("source_file", "Category", "Product_ID").agg(
         F.sum("copies").alias("n"), F.count(F.lit(1)).alias("variants")
     )

@@ -13,6 +13,7 @@ from shelflake import schemas
 from shelflake.operators import analytics as A
 from shelflake.operators import layers
 from shelflake.operators.layers import distinct_landed, to_gold, to_silver
+from shelflake.operators.quality import classified_rows, duplicate_deliveries
 from shelflake.plans import gated_refresh
 from shelflake.plans import layer_queries as L
 from shelflake.sources.lake import Lake
@@ -67,6 +68,15 @@ def test_sizing_conf_scales_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
 
 
+def test_landed_rows_are_dealt_out_before_they_are_grouped(spark):
+    """Grouping whole rows where they are read would hold a whole piece of the input in memory."""
+    row = ("data/20250106_090000.csv", *["made up"] * len(schemas.RAW_FIELDS))
+    landed = spark.createDataFrame([row, row], schemas.LANDED_SCHEMA)
+    for grouped in (distinct_landed(landed), classified_rows(landed), duplicate_deliveries(landed)):
+        assert "Aggregate" not in plan(grouped).rsplit("Exchange hashpartitioning", 1)[1]
+    assert distinct_landed(landed).count() == 1 and classified_rows(landed).first()["copies"] == 2
+
+
 def test_a_gated_refresh_removes_copies_once_among_all_rows(spark, monkeypatch):
     rows = [(f"data/2025010{day}_090000.csv", *["made up"] * (len(schemas.RAW_FIELDS) - 1), stamp)
             for day, stamp in ((6, "2025-01-06 09:00:00"), (7, "not a date")) for _ in range(3)]
