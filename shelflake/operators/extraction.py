@@ -4,8 +4,8 @@ Pages are parsed where they are stored: ``mapInArrow`` hands each task
 batches of pages and the per-page helper returns one row per card, so pages
 never leave their partition and no page passes through the driver. One pass
 finds the card markup, the seven fields and the histogram, and returns only
-the columns asked for. A task parses one page at a time and hands its rows on
-after every ``_SLICE`` bytes of pages, so its memory does not grow with the input.
+the columns asked for. A task takes in ``_SLICE`` bytes of pages at a time, parses
+them one by one and hands their rows on, so its memory does not grow with the input.
 """
 
 from __future__ import annotations
@@ -38,12 +38,14 @@ _SLICE = 4 << 20
 
 
 def _spread(pages: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before the Python step.
+    """Spread a small input over all cores before the Python step, and hand pages over in small batches.
 
     A large table already arrives in many partitions and is left as it is;
     a table stored in a few row groups would otherwise be parsed by one or
     two tasks while the other cores wait.
     """
+    # Else a worker gets up to 64 MB of pages at once as soon as a task reads that many.
+    pages.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_SLICE))
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)

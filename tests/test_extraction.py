@@ -5,6 +5,8 @@ from __future__ import annotations
 import html as H
 
 import pyarrow as pa
+from pyspark.sql import functions as F
+
 from shelflake.functions import cards as C
 from shelflake.operators import extraction as X
 
@@ -174,3 +176,15 @@ def test_page_rows_are_handed_on_in_slices(spark, monkeypatch):
     out = list(taken["extract"](iter([batch])))
     assert sum(len(part) for part in out) == 120
     assert max(seen) == 15
+
+
+def test_workers_get_few_megabytes_of_pages_at_once(spark):
+    pages = spark.range(0, 600, 1, 1).select(F.col("id").alias("page_id"), F.repeat(F.lit("x"), 50_000).alias("html"))
+    assert X.extract_cards(pages).count() == 0
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": [batch.nbytes]})
+
+    taken = [row["bytes"] for row in pages.mapInArrow(sizes, "bytes bigint").collect()]
+    assert sum(taken) > 30_000_000 and max(taken) < 5_000_000
