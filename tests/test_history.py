@@ -125,6 +125,14 @@ def test_product_keys_equal_comparing_all_pairs(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, (type(found.first())(**dict(zip(found.columns, (*row[:3], key)))) for row, key in zip(listings, label))))
 
 
+def test_copies_of_a_listing_give_one_key(spark):
+    rows = [("data/1.csv", "TVs", "1", "a b", b"x"), ("data/1.csv", "TVs", "1", "a b", b"x"), ("data/2.csv", "TVs", "1", "b a", b"y"), ("data/2.csv", None, "1", "a b", b"z")]
+    found = product_keys(spark.createDataFrame(rows, "source_file string, Category string, Product_ID string, Title string, copy_id binary"), copy_id="copy_id")
+    assert sorted((r["source_file"], r["Category"] or "", r["product_key"]) for r in found.collect()) == [
+        ("data/1.csv", "TVs", "data/1.csv#1"), ("data/2.csv", "", "data/2.csv#1"), ("data/2.csv", "TVs", "data/1.csv#1")
+    ]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_history_queries_run_on_the_tables(spark, scale):
     folder = data_dir(scale)
