@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake import settings
+from shelflake.operators.joins import checked_broadcast
 from shelflake.operators.layers import latest_per_group
 from shelflake.session import shared_dir
 
 # Internal stand-in for a NULL category, so joins on the key never drop it.
 _NO_CATEGORY = "\u0000"
 
+# Products of one date that a task compares: each becomes a row for every word of its name there.
+_PRODUCTS_A_TASK = 50_000
+
 
 def identity_clusters(silver: DataFrame, placeholder: str = settings.PLACEHOLDER_IMAGE_URL) -> DataFrame:
     """Connected components of titles linked by a shared image or short name.
@@ -64,34 +68,35 @@ def identity_clusters(silver: DataFrame, placeholder: str = settings.PLACEHOLDER
     return out.select(category.alias("Category"), "Title", F.col("label").alias("cluster_id"), "size")
 
 
-def better_value(products: DataFrame) -> DataFrame:
+def better_value(products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cheaper products of the same category and date that are rated at least as high.
 
     ``products`` has one row per Product_Category, Product_Name and Scrape_Date
     with its ``price`` and ``rating``. Every word of a name is a group of similar
     products, and so is the whole category. In each group a product is offered the
     best-rated cheaper one, so it gets an offer whenever a better value exists.
-    Offers that several of its words lead to come first. Groups are reduced to
-    one row per price before they are put in order, and no two products are paired.
+    Offers that several of its words lead to come first. No two products are paired:
+    a group is put in order of price once, and each product sees the best before it.
+    Columns named in ``carry`` come along as ``recommended_<name>`` and decide nothing.
     """
-    category = F.coalesce("Product_Category", F.lit(_NO_CATEGORY)).alias("cat")
     words = F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.lower("Product_Name"), r"\s+")))
-    dealt = products.where("rating is not null").select(category, "Scrape_Date", "Product_Name", "price", "rating", F.explode(words).alias("word"))
-    group = ["cat", "Scrape_Date", "word"]
-    best = F.max(F.struct("rating", (-F.col("price")).alias("less"), F.col("Product_Name").alias("name"))).alias("best")
-    cheaper = Window.partitionBy(*group).orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
-    offers = dealt.groupBy(*group, "price").agg(best).select(*group, "price", F.max("best").over(cheaper).alias("offer"))
-    met = dealt.join(offers, [*group, "price"]).where(F.col("offer.rating") >= F.col("rating"))
-    found = met.groupBy("cat", "Scrape_Date", "Product_Name", "price", "rating", "offer").agg(F.count_if(F.col("word") != "").alias("shared_words"))
+    rated = products.where("rating is not null and price is not null")
+    dealt = rated.select("Product_Category", "Scrape_Date", "Product_Name", "price", "rating", *carry, F.explode(words).alias("word"))
+    group = Window.partitionBy("Product_Category", "Scrape_Date", "word")
+    own = F.struct("rating", (-F.col("price")).alias("less"), F.col("Product_Name").alias("name"), *carry)
+    before = F.max(own).over(group.orderBy("price").rowsBetween(Window.unboundedPreceding, -1))
+    # Of products at one price, the first has only cheaper ones before it, and so the least offer, or none.
+    peers = Window.partitionBy("Product_Category", "Scrape_Date", "word", "price")
+    offered = dealt.select("*", F.struct(before.alias("offer")).alias("before")).select("*", F.min("before").over(peers)["offer"].alias("offer"))
+    met = offered.where(F.col("offer.rating") >= F.col("rating"))
+    product = ["Product_Category", "Product_Name", "Scrape_Date", "price", "rating", *carry]
+    found = met.groupBy(*product, "offer").agg(F.count_if(F.col("word") != "").alias("shared_words"))
     return found.select(
-        F.nullif("cat", F.lit(_NO_CATEGORY)).alias("Product_Category"),
-        "Product_Name",
-        "Scrape_Date",
-        "price",
-        "rating",
+        *product,
         F.col("offer.name").alias("recommended"),
         (-F.col("offer.less")).alias("recommended_price"),
         F.col("offer.rating").alias("recommended_rating"),
+        *[F.col(f"offer.{name}").alias(f"recommended_{name}") for name in carry],
         "shared_words",
     )
 
@@ -113,17 +118,25 @@ def recommendations(mart: DataFrame) -> DataFrame:
 
 
 def recommendation_hits(mart: DataFrame) -> DataFrame:
-    """How many recommended products are still listed, and still cheaper, on the category's next date."""
+    """How many recommended products are still listed, and still cheaper, on the category's next date.
+
+    Each product brings its own price on that date along. A category's products of
+    one date are brought together before their words multiply them, so that all
+    later steps find their rows in place.
+    """
     products = _products_by_date(mart)
-    found = better_value(products)
     days = products.select(F.col("Product_Category").alias("of"), F.col("Scrape_Date").alias("on")).distinct()
     following = days.withColumn("next_date", F.lead("on").over(Window.partitionBy("of").orderBy("on"))).where("next_date is not null")
-    dated = found.join(following, F.col("Product_Category").eqNullSafe(F.col("of")) & (F.col("Scrape_Date") == F.col("on"))).drop("of", "on")
-    later = products.select(F.col("Product_Category").alias("of"), F.col("Product_Name").alias("name"), F.col("Scrape_Date").alias("on"), F.col("price").alias("later_price"))
-    listed = F.col("Product_Category").eqNullSafe(F.col("of")) & (F.col("recommended") == F.col("name")) & (F.col("next_date") == F.col("on"))
-    checked = dated.join(later, listed, "left")
-    return checked.groupBy("Product_Category", "Product_Name", "Scrape_Date", "next_date").agg(
+    seen = Window.partitionBy("Product_Category", "Product_Name").orderBy("Scrape_Date")
+    later = products.select("*", F.lead(F.struct("Scrape_Date", "price")).over(seen).alias("later"))
+    day = F.col("Product_Category").eqNullSafe(F.col("of")) & (F.col("Scrape_Date") == F.col("on"))
+    next_price = F.when(F.col("later.Scrape_Date") == F.col("next_date"), F.col("later.price")).alias("next_price")
+    dated = later.join(checked_broadcast(following), day).select(*products.columns, "next_date", next_price)
+    tasks = 1 + products.count() // _PRODUCTS_A_TASK
+    found = better_value(dated.repartition(tasks, "Product_Category", "Scrape_Date"), carry=("next_date", "next_price"))
+    cheaper = F.coalesce(F.col("recommended_next_price") < F.col("price"), F.lit(False))
+    return found.groupBy("Product_Category", "Product_Name", "Scrape_Date", "next_date").agg(
         F.sort_array(F.collect_set("recommended")).alias("recommended"),
-        F.count_if(F.col("later_price") < F.col("price")).alias("hits"),
-        F.avg(F.coalesce(F.col("later_price") < F.col("price"), F.lit(False)).cast("int")).alias("hit_rate"),
+        F.count_if(cheaper).alias("hits"),
+        F.avg(cheaper.cast("int")).alias("hit_rate"),
     )

@@ -66,6 +66,12 @@ def test_every_product_with_a_better_value_gets_one(spark):
         assert r["hits"] == hits and abs(r["hit_rate"] - hits / len(r["recommended"])) < 1e-9
 
 
+def test_rows_for_the_words_of_names_are_not_shuffled(spark):
+    hits = P.recommendation_hits(mart(spark, random_products(2)))
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Exchange" not in plan[: plan.index("Generate explode")]
+
+
 def test_a_cheaper_and_better_product_is_recommended_over_a_badly_rated_one(spark):
     rows = [("Fans", "Top", 0, 190.0, 200.0, 4.9), ("Fans", "Poor", 0, 180.0, 200.0, 2.0), ("Fans", "Good", 0, 170.0, 200.0, 4.5)]
     got = {(r["Product_Name"], r["recommended"]) for r in P.recommendations(mart(spark, rows)).collect()}
